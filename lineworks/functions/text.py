@@ -8,8 +8,9 @@ back to the same double, and at least one digit after the point: ``325.0``,
 Spark renders a double with Java's ``Double.toString``.  From Java 19 on that is the
 shortest round-trip form; older runtimes give a longer form for a few values (for
 example ``9.999999999999999E22`` for 1e23).  Those values all print 16 or more digits,
-or are subnormal, so for them the shortest form is searched explicitly with
-``format_string('%.Ne')`` and checked by casting back.  Every step is a built-in
+or are subnormal, so for them the shortest form is searched explicitly: the value
+is rendered with 1 to 17 significant digits and the first rendering that casts back
+to the same double is taken.  Every step is a built-in
 expression, so formatting stays inside whole-stage code generation.
 """
 
@@ -35,11 +36,12 @@ def _significant_digits(text: Column) -> Column:
 def _shortest_text(x: Column) -> Column:
     """A round-trip text of finite ``x`` with the fewest significant digits."""
     java = x.cast("string")
-    candidates = []
-    for digits in range(1, 18):
-        text = F.format_string(f"%.{digits - 1}e", x)
-        candidates.append(F.when(text.try_cast("double") == x, text))
-    searched = F.coalesce(*candidates, java)
+    # Renderings with 1 to 17 significant digits; the first that reads back wins.
+    candidates = F.transform(
+        F.sequence(F.lit(0), F.lit(16)),
+        lambda d: F.printf(F.concat(F.lit("%."), d.cast("string"), F.lit("e")), x),
+    )
+    searched = F.coalesce(F.get(F.filter(candidates, lambda t: t.try_cast("double") == x), 0), java)
     needs_search = (_significant_digits(java) >= 16) | (
         (F.abs(x) < F.lit(2.2250738585072014e-308)) & (x != 0.0)
     )

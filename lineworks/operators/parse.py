@@ -8,6 +8,7 @@ stops Catalyst from copying the parse into pushed-down filters.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -49,21 +50,30 @@ def validate_records(lines: DataFrame, layout: RecordLayout = LOAN_LAYOUT, keep:
     Adds ``loan_id``, ``funded_amount``, ``loan_amount``, ``status`` (typed, NULL where
     absent or not a number) and the boolean ``__ok``: at least ``layout.min_fields``
     fields and both amounts numbers.  Nothing is checked on the id, ranges, status or
-    repeats.
+    repeats.  The line is split once, each used field is unquoted once, and the typed
+    values are a plain projection of those, all in one code-generated stage.
     """
     keep = list(_others(lines) if keep is None else keep)
     tokens = materialize(lines, keep, **{_TOKENS: raw_field_tokens(F.col("line"))})
     t = F.col(_TOKENS)
     a, b = layout.amount_positions
-    fa, fb = field_at(t, a), field_at(t, b)
-    return materialize(
+    fields = materialize(
         tokens,
         keep,
-        loan_id=field_at(t, layout.id_position),
-        funded_amount=to_double(fa),
-        loan_amount=to_double(fb),
-        status=field_at(t, layout.status_position),
-        **{OK: (F.size(t) >= layout.min_fields) & is_number(fa) & is_number(fb)},
+        __n=F.size(t),
+        __id=field_at(t, layout.id_position),
+        __a=field_at(t, a),
+        __b=field_at(t, b),
+        __status=field_at(t, layout.status_position),
+    )
+    fa, fb = F.col("__a"), F.col("__b")
+    return fields.select(
+        *keep,
+        F.col("__id").alias("loan_id"),
+        to_double(fa).alias("funded_amount"),
+        to_double(fb).alias("loan_amount"),
+        F.col("__status").alias("status"),
+        ((F.col("__n") >= layout.min_fields) & is_number(fa) & is_number(fb)).alias(OK),
     )
 
 
@@ -105,7 +115,7 @@ def observe_parse_errors(validated: DataFrame, name: str = "parse_errors") -> tu
     The counter is computed alongside the action's own pass (no second scan) and is
     exact under task retries.
     """
-    obs = Observation(name)
+    obs = Observation(f"{name}_{uuid.uuid4().hex[:12]}")
     observed = validated.observe(
         obs,
         F.count_if(~F.col(OK)).alias("num_parse_errors"),
@@ -117,3 +127,22 @@ def observe_parse_errors(validated: DataFrame, name: str = "parse_errors") -> tu
 def name_columns(df: DataFrame, names: Sequence[str] = LOAN_COLUMNS) -> DataFrame:
     """Name positional columns (``toDF``)."""
     return df.toDF(*names)
+
+
+SOURCE_COLUMNS = ("file", "line_no", "landed_at")
+
+
+def clean_loans(lines: DataFrame, layout: RecordLayout = LOAN_LAYOUT) -> DataFrame:
+    """Well-formed records of data lines as ``loan_id, funded_amount, loan_amount, status``."""
+    return clean_records(validate_records(lines, layout, keep=[]))
+
+
+def clean_loans_with_source(lines: DataFrame, layout: RecordLayout = LOAN_LAYOUT) -> DataFrame:
+    """Well-formed records with the ``file``, ``line_no`` and ``landed_at`` of their line."""
+    return clean_records(validate_records(lines, layout, keep=list(SOURCE_COLUMNS)), SOURCE_COLUMNS)
+
+
+def loan_quarantine(lines: DataFrame, layout: RecordLayout = LOAN_LAYOUT) -> DataFrame:
+    """Rejected data lines whole, located by ``file`` and ``line_no``, for later repair."""
+    validated = validate_records(lines, layout, keep=["file", "line_no", "line", "landed_at"])
+    return rejected_records(validated, ("file", "line_no", "line", "landed_at"))
