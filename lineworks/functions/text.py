@@ -48,9 +48,8 @@ def _shortest_text(x: Column) -> Column:
     return F.when(needs_search, searched).otherwise(java)
 
 
-def plain_decimal(x: Column) -> Column:
-    """``x`` as a plain decimal string (no exponent); see the module docstring."""
-    text = _shortest_text(x)
+def _plain_from_text(text: Column) -> Column:
+    """A plain decimal (no exponent) from a finite double's rendered ``text``."""
     sign = F.regexp_extract(text, _DOUBLE_TEXT, 1)
     int_part = F.regexp_extract(text, _DOUBLE_TEXT, 2)
     frac_part = F.regexp_extract(text, _DOUBLE_TEXT, 3)
@@ -66,12 +65,34 @@ def plain_decimal(x: Column) -> Column:
         .when(point >= n, F.concat(digits, F.repeat(F.lit("0"), point - n), F.lit(".0")))
         .otherwise(F.concat(F.substr(digits, F.lit(1), point), F.lit("."), F.substr(digits, point + 1)))
     )
+    return F.concat(sign, body)
+
+
+def plain_decimal(x: Column) -> Column:
+    """``x`` as a plain decimal string (no exponent); see the module docstring.
+
+    Java already prints doubles between 1e-3 and 1e7 without an exponent, and a
+    rendering of at most 16 characters holds at most 15 significant digits, so such
+    texts are returned as they are, unless they end in a surplus zero (older runtimes
+    print ``0.0020`` for 0.002).  Only the remaining values (exponent form, or 16
+    or more digits) go through the shortest-digit search and the digit shifting; the
+    searched text is bound once through a one-element array so the shifting steps
+    reuse it instead of re-evaluating the search for every reference.
+    """
+    java = x.cast("string")
+    already_plain = (
+        (F.length(java) <= 16)
+        & ~java.contains("E")
+        & (java.endswith(".0") | ~java.endswith("0"))
+    )
+    rebuilt = F.get(F.transform(F.array(_shortest_text(x)), _plain_from_text), 0)
     return (
         F.when(x.isNull(), F.lit(None).cast("string"))
         .when(F.isnan(x), F.lit("nan"))
         .when(x == float("inf"), F.lit("inf"))
         .when(x == float("-inf"), F.lit("-inf"))
-        .otherwise(F.concat(sign, body))
+        .when(already_plain, java)
+        .otherwise(rebuilt)
     )
 
 
