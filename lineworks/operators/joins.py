@@ -37,3 +37,16 @@ def loans_with_lender_totals(loans: DataFrame, lender_lines: DataFrame) -> DataF
         "status",
         F.coalesce(F.col("total_lenders"), F.lit(0).cast("long")).alias("total_lenders"),
     )
+
+
+def loans_without_lender_list(loans: DataFrame, lender_lines: DataFrame) -> DataFrame:
+    """Loan rows whose (trimmed) id is the key of no lender-list line.
+
+    The lender side is reduced to its distinct keys (a partial aggregate, one row per
+    key and task) before a left anti join, so a key on many lines is shipped once per
+    task; adaptive execution broadcasts the key set only when its runtime size is
+    under the broadcast threshold and splits skewed loan partitions otherwise.
+    """
+    keys = lender_lines.select(trimmed_key(F.col("line")).alias("__key")).distinct()
+    keyed = loans.withColumn("__key", F.trim(F.col("loan_id")))
+    return keyed.join(keys, on="__key", how="left_anti").drop("__key")

@@ -56,6 +56,20 @@ def loan_lender_totals(lines: DataFrame) -> DataFrame:
     )
 
 
+def lender_loan_reach(lines: DataFrame) -> DataFrame:
+    """Per cleaned lender name: list ``entries`` and distinct (trimmed) ``loans``.
+
+    Two grouping steps instead of a distinct count: first per (lender, loan), which
+    spreads a popular lender over its loans, then per lender.  Both steps aggregate
+    partially inside each task before their shuffle.
+    """
+    members = lender_list_members(lines)
+    per_loan = members.groupBy("lender", "loan_id").agg(F.count(F.lit(1)).alias("n"))
+    return per_loan.groupBy("lender").agg(
+        F.sum("n").cast("long").alias("entries"), F.count(F.lit(1)).cast("long").alias("loans")
+    )
+
+
 def top_lenders(lines: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` names on the most list entries; ties go to the smaller name.
 

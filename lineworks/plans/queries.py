@@ -22,6 +22,7 @@ from lineworks.functions.text import format_lender_line, format_loan_line
 from lineworks.operators import lists, parse, summaries
 from lineworks.operators.conform import conform_to_schema as conform
 from lineworks.operators.joins import loans_with_lender_totals as join_lender_totals
+from lineworks.operators.joins import loans_without_lender_list as join_loans_without_lists
 from lineworks.operators import rows as user_rows
 from lineworks.operators.rows import compose
 from lineworks.sinks.tables import ensure_database, qualified
@@ -117,6 +118,11 @@ def loans_with_lender_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return join_lender_totals(clean_loans(spark, tables_dir), lender_data_lines(spark, tables_dir))
 
 
+def loans_without_lender_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Well-formed loans whose trimmed id is on no lender-list data line."""
+    return join_loans_without_lists(clean_loans(spark, tables_dir), lender_data_lines(spark, tables_dir))
+
+
 # Lender lines --------------------------------------------------------------------
 
 
@@ -150,6 +156,11 @@ def top_lenders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lists.top_lenders(lender_data_lines(spark, tables_dir), 20)
 
 
+def lender_loan_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per lender name: its list entries and the distinct loans it appears on."""
+    return lists.lender_loan_reach(lender_data_lines(spark, tables_dir))
+
+
 # Warehouse tables ----------------------------------------------------------------
 
 

@@ -122,6 +122,19 @@ LOANS_WITH_LENDER_TOTALS_SQL = (
     "FROM loans l LEFT JOIN totals t ON trim(l.loan_id) = t.k"
 )
 
+LOANS_WITHOUT_LENDER_LIST_SQL = (
+    f"WITH loans AS ({CLEAN_LOANS_SQL}), "
+    f"ldata AS ({_data_lines('lender_lines')}), "
+    "keys AS (SELECT DISTINCT trim(split_part(line, ',', 1)) AS k FROM ldata) "
+    "SELECT l.loan_id, l.funded_amount, l.loan_amount, l.status FROM loans l "
+    "WHERE NOT EXISTS (SELECT 1 FROM keys WHERE keys.k = trim(l.loan_id))"
+)
+LENDER_LOAN_REACH_SQL = (
+    f"{_LENDER_DATA}, names AS (SELECT trim(p[1]) AS loan_id, unnest({_CLEAN_PIECES}) AS lender FROM pieces) "
+    "SELECT lender, count(*)::BIGINT AS entries, count(DISTINCT loan_id)::BIGINT AS loans "
+    "FROM names GROUP BY lender"
+)
+
 CONFORM_TO_SCHEMA_SQL = "SELECT loan_id, loan_amount, status FROM loan_table"
 
 LOANS_MERGE_LATEST_SQL = (
