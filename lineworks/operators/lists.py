@@ -70,6 +70,30 @@ def lender_loan_reach(lines: DataFrame) -> DataFrame:
     )
 
 
+def lender_counts_by_file(lines: DataFrame) -> DataFrame:
+    """Per file of a lender line table: ``data_lines``, distinct ``loan_ids`` and ``lender_pieces``.
+
+    Takes every line with its ``file`` and ``line_no``; line 1 of each file is the
+    header and is not counted, but a file holding only its header still gets a row of
+    zeros.  The distinct count is two grouping steps, per (file, key) and then per
+    file, so a file that holds a large share of all lines is spread over its keys and
+    both steps aggregate partially inside each task.
+    """
+    line = F.col("line")
+    is_data = F.col("line_no") != 1
+    per_key = lines.groupBy(
+        "file", F.when(is_data, trimmed_key(line)).alias("__key")
+    ).agg(
+        F.count_if(is_data).alias("n"),
+        F.sum(F.when(is_data, member_count(line)).otherwise(F.lit(0).cast("long"))).alias("pieces"),
+    )
+    return per_key.groupBy("file").agg(
+        F.sum("n").cast("long").alias("data_lines"),
+        F.count("__key").cast("long").alias("loan_ids"),
+        F.sum("pieces").cast("long").alias("lender_pieces"),
+    )
+
+
 def top_lenders(lines: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` names on the most list entries; ties go to the smaller name.
 

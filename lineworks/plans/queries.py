@@ -26,7 +26,7 @@ from lineworks.operators.joins import loans_without_lender_list as join_loans_wi
 from lineworks.operators import rows as user_rows
 from lineworks.operators.rows import compose
 from lineworks.sinks.tables import ensure_database, qualified
-from lineworks.sources.tables import data_lines
+from lineworks.sources.tables import all_lines, data_lines
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -151,6 +151,11 @@ def loan_lender_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lists.loan_lender_totals(lender_data_lines(spark, tables_dir))
 
 
+def lender_counts_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per lender-list export file: data lines, distinct loan ids and lender pieces."""
+    return lists.lender_counts_by_file(all_lines(table(spark, tables_dir, "lender_lines")))
+
+
 def top_lenders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 lenders on the most list entries."""
     return lists.top_lenders(lender_data_lines(spark, tables_dir), 20)

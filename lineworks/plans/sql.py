@@ -122,6 +122,13 @@ LOANS_WITH_LENDER_TOTALS_SQL = (
     "FROM loans l LEFT JOIN totals t ON trim(l.loan_id) = t.k"
 )
 
+LENDER_COUNTS_BY_FILE_SQL = (
+    "WITH l AS (SELECT file, line_no, regexp_replace(line, '\\r$', '') AS line FROM lender_lines) "
+    "SELECT file, count(*) FILTER (WHERE line_no <> 1)::BIGINT AS data_lines, "
+    "count(DISTINCT trim(split_part(line, ',', 1))) FILTER (WHERE line_no <> 1)::BIGINT AS loan_ids, "
+    "coalesce(sum(length(line) - length(replace(line, ',', ''))) FILTER (WHERE line_no <> 1), 0)::BIGINT "
+    "AS lender_pieces FROM l GROUP BY file"
+)
 LOANS_WITHOUT_LENDER_LIST_SQL = (
     f"WITH loans AS ({CLEAN_LOANS_SQL}), "
     f"ldata AS ({_data_lines('lender_lines')}), "

@@ -29,6 +29,7 @@ REFERENCE_SQL = {
     "lender_list_members": S.LENDER_LIST_MEMBERS_SQL,
     "loan_lender_totals": S.LOAN_LENDER_TOTALS_SQL,
     "lender_loan_reach": S.LENDER_LOAN_REACH_SQL,
+    "lender_counts_by_file": S.LENDER_COUNTS_BY_FILE_SQL,
     "top_lenders": S.TOP_LENDERS_SQL,
     "format_loan_lines": S.FORMAT_LOAN_LINES_SQL,
     "format_lender_lines": S.FORMAT_LENDER_LINES_SQL,
