@@ -97,10 +97,7 @@ def write_loan_quarantine(spark: SparkSession, tables_dir: str, dataset: str, ta
 
 def parse_errors_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per loan export file: data lines, kept and rejected."""
-    lines = table(spark, tables_dir, "loan_lines").withColumn(
-        "line", F.regexp_replace(F.col("line"), r"\r\z", "")
-    )
-    return summaries.parse_errors_by_file(lines)
+    return summaries.parse_errors_by_file(all_lines(table(spark, tables_dir, "loan_lines")))
 
 
 def loan_totals_by_status(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,8 +15,12 @@ LINE_TABLE_COLUMNS = ("file", "line_no", "line", "landed_at")
 
 
 def strip_final_cr(line: Column) -> Column:
-    """Drop one trailing carriage return (CRLF files)."""
-    return F.regexp_replace(line, r"\r\z", "")
+    """Drop one trailing carriage return (CRLF files).
+
+    A suffix test and a substring, not a regular expression: this runs on every
+    line of every scan, and the plain string functions are several times cheaper.
+    """
+    return F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line)
 
 
 def read_line_table(spark: SparkSession, path: str) -> DataFrame:
