@@ -156,3 +156,14 @@ def test_lender_counts_to_table(spark, scratch):
     rows = spark.read.table(report.target)
     assert dict(rows.dtypes) == {"loan_id": "string", "total_lenders": "bigint"}
     assert Counter(tuple(r) for r in rows.collect()) == Counter([("1", 3), ("4", 1), ("6", 0), ("", 0), ("1", 1)])
+
+
+def test_strip_final_cr_edges(spark):
+    from pyspark.sql import functions as F
+
+    from lineworks.sources.tables import strip_final_cr
+
+    cases = [("a\r", "a"), ("\r", ""), ("", ""), ("a\r\r", "a\r"), ("\ra", "\ra"), ("a\rb", "a\rb"), (None, None)]
+    df = spark.createDataFrame([(c,) for c, _ in cases], "line string")
+    got = [r[0] for r in df.select(strip_final_cr(F.col("line"))).collect()]
+    assert got == [want for _, want in cases]
