@@ -8,9 +8,12 @@ stops Catalyst from copying the parse into pushed-down filters.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -104,6 +107,25 @@ def rejected_previews(validated: DataFrame, length: int = 40) -> DataFrame:
     return validated.where(~F.col(OK)).select(preview(F.col("line"), length).alias("preview"))
 
 
+# Logger of the rejected-line previews, and how many characters each preview keeps.
+REJECT_LOGGER = "lineworks.rejects"
+PREVIEW_LENGTH = 40
+
+
+def log_rejected_batch(batch: pa.RecordBatch) -> None:
+    """Log the first 40 characters of every rejected line of an Arrow batch.
+
+    The batch holds ``line`` and the ``__ok`` flag of ``validate_records``; this runs
+    on the executors inside an Arrow step, as rows go by.
+    """
+    rejected = batch.filter(pc.invert(batch.column(OK)))
+    if rejected.num_rows == 0:
+        return
+    reject_log = logging.getLogger(REJECT_LOGGER)
+    for text in pc.utf8_slice_codeunits(rejected.column("line"), 0, PREVIEW_LENGTH).to_pylist():
+        reject_log.error("Failed to parse: %s", text)
+
+
 def count_parse_errors(validated: DataFrame) -> DataFrame:
     """One row: ``num_parse_errors``, the number of rejected lines (0 when none)."""
     return validated.agg(F.count_if(~F.col(OK)).cast("long").alias("num_parse_errors"))

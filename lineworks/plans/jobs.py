@@ -2,20 +2,19 @@
 
 Each job reads every file matching a pattern (plain, gzip or bzip2), drops each
 file's first line, and runs one narrow stage from scan to write: no shuffle, no
-second pass over the data for the counters.  Rejected loan lines are counted by an
-``Observation`` computed alongside the write.  Previews of rejected lines are logged
-on the executors by a second, read-only pass over the rejected rows; pass
-``log_rejects=False`` to skip it.
+second pass over the data for the counters or the log.  Rejected loan lines are
+counted by an ``Observation`` computed alongside the write, and their first 40
+characters are logged on the executors by the same Arrow step that drops each file's
+first line; pass ``log_rejects=False`` to skip the log.
 """
 
 from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lineworks.functions.text import format_lender_line, format_loan_line
@@ -24,18 +23,17 @@ from lineworks.operators.merge import merge_latest
 from lineworks.operators.parse import (
     clean_loans_with_source,
     clean_records,
+    log_rejected_batch,
     observe_parse_errors,
-    rejected_previews,
     validate_records,
 )
 from lineworks.schema import LENDER_COUNT_TABLE_SCHEMA, LOAN_LAYOUT, LOAN_TABLE_SCHEMA, RecordLayout
 from lineworks.sinks.tables import append_to_table, qualified, replace_table_rows
 from lineworks.sinks.text import write_text
-from lineworks.sources.files import scan_data_lines
-from lineworks.sources.tables import data_lines
+from lineworks.sources.files import drop_first_line_of_files, read_text, scan_data_lines, tag_splits
+from lineworks.sources.tables import data_lines, strip_final_cr
 
 log = logging.getLogger("lineworks.jobs")
-REJECT_LOGGER = "lineworks.rejects"
 
 
 @dataclass(frozen=True)
@@ -47,19 +45,20 @@ class LoadReport:
     target: str = ""
 
 
-def _log_previews(rows: Iterator[Row]) -> None:
-    reject_log = logging.getLogger(REJECT_LOGGER)
-    for row in rows:
-        reject_log.error("Failed to parse: %s", row["preview"])
+def validated_loan_files(
+    spark: SparkSession, input_pattern: str, layout: RecordLayout = LOAN_LAYOUT, log_rejects: bool = True
+) -> DataFrame:
+    """The data lines of loan export files, each parsed and checked once.
 
-
-def log_rejected_previews(validated: DataFrame) -> None:
-    """Log the first 40 characters of every rejected line, on the executors."""
-    rejected_previews(validated).foreachPartition(_log_previews)
-
-
-def _validated_loans(spark: SparkSession, input_pattern: str, layout: RecordLayout) -> DataFrame:
-    return validate_records(scan_data_lines(spark, input_pattern), layout, keep=["line"])
+    Lines are validated straight off the scan (the header lines too, which is one
+    line per file), then the first line of each file is dropped by the Arrow step
+    that also logs the rejected lines, on the executors, as the batches pass: one
+    narrow pass, no second scan for the log.
+    """
+    raw = read_text(spark, input_pattern)
+    tagged = tag_splits(raw, [strip_final_cr(F.col("value")).alias("line")])
+    checked = validate_records(tagged, layout)
+    return drop_first_line_of_files(checked, log_rejected_batch if log_rejects else None)
 
 
 def loans_to_text(
@@ -71,7 +70,7 @@ def loans_to_text(
     log_rejects: bool = True,
 ) -> LoadReport:
     """Loan export files to report text files, one labelled line per well-formed loan."""
-    validated = _validated_loans(spark, input_pattern, layout)
+    validated = validated_loan_files(spark, input_pattern, layout, log_rejects)
     observed, obs = observe_parse_errors(validated)
     clean = clean_records(observed)
     report = clean.select(
@@ -81,8 +80,6 @@ def loans_to_text(
     metrics = obs.get
     errors, kept = int(metrics["num_parse_errors"]), int(metrics["num_kept"])
     log.info("num_parse_errors=%d rows_written=%d output=%s", errors, kept, output_dir)
-    if log_rejects and errors:
-        log_rejected_previews(validated)
     return LoadReport(kept, errors, output_dir)
 
 
@@ -96,14 +93,12 @@ def loans_to_table(
     log_rejects: bool = True,
 ) -> LoadReport:
     """Loan export files appended to a loan table (created if absent)."""
-    validated = _validated_loans(spark, input_pattern, layout)
+    validated = validated_loan_files(spark, input_pattern, layout, log_rejects)
     observed, obs = observe_parse_errors(validated)
     table = append_to_table(clean_records(observed), dataset, table_name, LOAN_TABLE_SCHEMA, location)
     metrics = obs.get
     errors, kept = int(metrics["num_parse_errors"]), int(metrics["num_kept"])
     log.info("num_parse_errors=%d rows_written=%d table=%s", errors, kept, table)
-    if log_rejects and errors:
-        log_rejected_previews(validated)
     return LoadReport(kept, errors, table)
 
 

@@ -132,3 +132,21 @@ def test_quarantine_keeps_whole_lines(spark):
 
     rows = parse.loan_quarantine(data_lines(lines)).collect()
     assert [(r["file"], r["line_no"], r["line"]) for r in rows] == [("a.csv", 2, long_line)]
+
+
+def test_log_rejected_batch_logs_first_40_characters(caplog):
+    import logging
+
+    import pyarrow as pa
+
+    from lineworks.operators.parse import OK, REJECT_LOGGER, log_rejected_batch
+
+    # Made-up lines: one kept, two rejected (one long, with non-ASCII text).
+    long_line = "ü" * 10 + "x" * 50
+    batch = pa.RecordBatch.from_pydict({"line": ["ok line", long_line, "short"], OK: [True, False, False]})
+    with caplog.at_level(logging.ERROR, logger=REJECT_LOGGER):
+        log_rejected_batch(batch)
+    assert [r.getMessage() for r in caplog.records] == [
+        "Failed to parse: " + long_line[:40],
+        "Failed to parse: short",
+    ]
