@@ -5,8 +5,11 @@ from __future__ import annotations
 import math
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from conftest import lines_df
+from lineworks.functions.csv import csv_fields
 from lineworks.operators import parse
 from lineworks.schema import RecordLayout
 
@@ -150,3 +153,48 @@ def test_log_rejected_batch_logs_first_40_characters(caplog):
         "Failed to parse: " + long_line[:40],
         "Failed to parse: short",
     ]
+
+
+def python_csv_fields(line: str) -> list[str]:
+    """The field dialect written out as a plain character loop, for comparison."""
+    if line == "":
+        return []
+    fields, i, n = [], 0, len(line)
+    while True:
+        if i < n and line[i] == '"':
+            j, buf, closed = i + 1, [], False
+            while j < n:
+                if line[j] == '"':
+                    if j + 1 < n and line[j + 1] == '"':
+                        buf.append('"')
+                        j += 2
+                        continue
+                    closed = True
+                    j += 1
+                    break
+                buf.append(line[j])
+                j += 1
+            if not closed:
+                fields.append("".join(buf))
+                return fields
+            k = line.find(",", j)
+            if k < 0:
+                fields.append("".join(buf) + line[j:])
+                return fields
+            fields.append("".join(buf) + line[j:k])
+            i = k + 1
+        else:
+            k = line.find(",", i)
+            if k < 0:
+                fields.append(line[i:])
+                return fields
+            fields.append(line[i:k])
+            i = k + 1
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.text(alphabet=['"', ",", "a", "b", " ", "\\", "é", "\t"], max_size=14), min_size=1, max_size=150))
+def test_csv_fields_match_a_character_loop(spark, lines):
+    df = spark.createDataFrame([(s,) for s in lines], "line string")
+    got = [list(r[0]) for r in df.select(csv_fields(df["line"])).collect()]
+    assert got == [python_csv_fields(s) for s in lines]
