@@ -22,6 +22,7 @@ from lineworks.operators.lists import lender_counts
 from lineworks.operators.merge import merge_latest
 from lineworks.operators.parse import (
     clean_loans_with_source,
+    OK,
     clean_records,
     log_rejected_batch,
     observe_parse_errors,
@@ -54,11 +55,18 @@ def validated_loan_files(
     line per file), then the first line of each file is dropped by the Arrow step
     that also logs the rejected lines, on the executors, as the batches pass: one
     narrow pass, no second scan for the log.
+
+    Only rejected lines keep their text (``line`` is NULL on kept rows, and absent
+    without ``log_rejects``): the parsed fields are all the loads need, so the long
+    line text of kept rows never crosses into the Arrow step.
     """
     raw = read_text(spark, input_pattern)
     tagged = tag_splits(raw, [strip_final_cr(F.col("value")).alias("line")])
     checked = validate_records(tagged, layout)
-    return drop_first_line_of_files(checked, log_rejected_batch if log_rejects else None)
+    if not log_rejects:
+        return drop_first_line_of_files(checked.drop("line"))
+    slim = checked.withColumn("line", F.when(~F.col(OK), F.col("line")))
+    return drop_first_line_of_files(slim, log_rejected_batch)
 
 
 def loans_to_text(
