@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lineworks.functions.text import format_lender_line, format_loan_line
-from lineworks.operators.lists import lender_counts
+from lineworks.functions.lists import list_key, member_count
 from lineworks.operators.merge import merge_latest
 from lineworks.operators.parse import (
     clean_loans_with_source,
@@ -31,7 +31,7 @@ from lineworks.operators.parse import (
 from lineworks.schema import LENDER_COUNT_TABLE_SCHEMA, LOAN_LAYOUT, LOAN_TABLE_SCHEMA, RecordLayout
 from lineworks.sinks.tables import append_to_table, qualified, replace_table_rows
 from lineworks.sinks.text import write_text
-from lineworks.sources.files import drop_first_line_of_files, read_text, scan_data_lines, tag_splits
+from lineworks.sources.files import drop_first_line_of_files, read_text, tag_splits
 from lineworks.sources.tables import data_lines, strip_final_cr
 
 log = logging.getLogger("lineworks.jobs")
@@ -46,22 +46,18 @@ class LoadReport:
     target: str = ""
 
 
-def validated_loan_files(
-    spark: SparkSession, input_pattern: str, layout: RecordLayout = LOAN_LAYOUT, log_rejects: bool = True
-) -> DataFrame:
-    """The data lines of loan export files, each parsed and checked once.
+def validate_loan_scan(tagged: DataFrame, layout: RecordLayout = LOAN_LAYOUT, log_rejects: bool = True) -> DataFrame:
+    """Parse and check every line of a tagged text scan, then drop each file's first line.
 
     Lines are validated straight off the scan (the header lines too, which is one
-    line per file), then the first line of each file is dropped by the Arrow step
-    that also logs the rejected lines, on the executors, as the batches pass: one
-    narrow pass, no second scan for the log.
+    line per file); the Arrow step that drops each file's first line also logs the
+    rejected lines, on the executors, as the batches pass: one narrow pass, no
+    second scan for the log.
 
     Only rejected lines keep their text (``line`` is NULL on kept rows, and absent
     without ``log_rejects``): the parsed fields are all the loads need, so the long
     line text of kept rows never crosses into the Arrow step.
     """
-    raw = read_text(spark, input_pattern)
-    tagged = tag_splits(raw, [strip_final_cr(F.col("value")).alias("line")])
     checked = validate_records(tagged, layout)
     if not log_rejects:
         return drop_first_line_of_files(checked.drop("line"))
@@ -69,6 +65,15 @@ def validated_loan_files(
     return drop_first_line_of_files(slim, log_rejected_batch)
 
 
+def validated_loan_files(
+    spark: SparkSession, input_pattern: str, layout: RecordLayout = LOAN_LAYOUT, log_rejects: bool = True
+) -> DataFrame:
+    """The data lines of loan export files, each parsed and checked once (see ``validate_loan_scan``)."""
+    raw = read_text(spark, input_pattern)
+    tagged = tag_splits(raw, [strip_final_cr(F.col("value")).alias("line")])
+    return validate_loan_scan(tagged, layout, log_rejects)
+
+
 def loans_to_text(
     spark: SparkSession,
     input_pattern: str,
@@ -110,15 +115,32 @@ def loans_to_table(
     return LoadReport(kept, errors, table)
 
 
-def lender_count_lines(lender_lines: DataFrame) -> DataFrame:
-    counts = lender_counts(lender_lines)
+def count_lender_scan(tagged: DataFrame) -> DataFrame:
+    """Per data line of a tagged text scan: ``loan_id`` and ``total_lenders``.
+
+    The key and count are taken on the JVM before each file's first line is dropped,
+    so only those two small values, not the list text, cross into the Arrow step.
+    """
+    line = F.col("line")
+    counted = tagged.withColumns({"loan_id": list_key(line), "total_lenders": member_count(line)}).drop("line")
+    return drop_first_line_of_files(counted)
+
+
+def counted_lender_files(spark: SparkSession, input_pattern: str) -> DataFrame:
+    """One ``(loan_id, total_lenders)`` row per data line of the lender-list files."""
+    raw = read_text(spark, input_pattern)
+    return count_lender_scan(tag_splits(raw, [strip_final_cr(F.col("value")).alias("line")]))
+
+
+def lender_count_lines(counts: DataFrame) -> DataFrame:
+    """Lender counts as report lines (``value``)."""
     return counts.select(format_lender_line(F.col("loan_id"), F.col("total_lenders")).alias("value"))
 
 
 def lender_counts_to_text(spark: SparkSession, input_pattern: str, output_dir: str, overwrite: bool = False) -> LoadReport:
     """Lender-list files to report text files, one count line per data line."""
     obs = Observation(f"lender_lines_{uuid.uuid4().hex[:12]}")
-    counted = scan_data_lines(spark, input_pattern).observe(obs, F.count(F.lit(1)).alias("n"))
+    counted = counted_lender_files(spark, input_pattern).observe(obs, F.count(F.lit(1)).alias("n"))
     write_text(lender_count_lines(counted), output_dir, overwrite=overwrite)
     return LoadReport(int(obs.get["n"]), 0, output_dir)
 
@@ -128,8 +150,8 @@ def lender_counts_to_table(
 ) -> LoadReport:
     """Lender-list files appended to a lender-count table (created if absent)."""
     obs = Observation(f"lender_lines_{uuid.uuid4().hex[:12]}")
-    lines = scan_data_lines(spark, input_pattern).observe(obs, F.count(F.lit(1)).alias("n"))
-    table = append_to_table(lender_counts(lines), dataset, table_name, LENDER_COUNT_TABLE_SCHEMA, location)
+    counted = counted_lender_files(spark, input_pattern).observe(obs, F.count(F.lit(1)).alias("n"))
+    table = append_to_table(counted, dataset, table_name, LENDER_COUNT_TABLE_SCHEMA, location)
     return LoadReport(int(obs.get["n"]), 0, table)
 
 
