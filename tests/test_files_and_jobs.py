@@ -167,3 +167,25 @@ def test_strip_final_cr_edges(spark):
     df = spark.createDataFrame([(c,) for c, _ in cases], "line string")
     got = [r[0] for r in df.select(strip_final_cr(F.col("line"))).collect()]
     assert got == [want for _, want in cases]
+
+
+def test_command_line_jobs(spark, scratch):
+    from lineworks.plans import cli
+
+    root = fresh(scratch)
+    write_file(root / "loans" / "loans.csv.bz2", LOAN_FILE)
+    # Made-up lender list with a header, a repeated key and a blank line.
+    write_file(root / "lenders" / "lenders.csv", ["loan_id,lenders", "1,[a, b]", "1,[c]", ""])
+    text = cli.main(["loans-to-text", "--input", f"{root}/loans/*", "--output", f"{root}/out", "--no-reject-log"])
+    assert (text["rows_written"], text["num_parse_errors"]) == (2, 3)
+    with pytest.raises(Exception):
+        cli.main(["loans-to-text", "--input", f"{root}/loans/*", "--output", f"{root}/out"])
+    again = cli.main(["loans-to-text", "--input", f"{root}/loans/*", "--output", f"{root}/out", "--overwrite"])
+    assert again["rows_written"] == 2
+    table = cli.main([
+        "lender-counts-to-table", "--input", f"{root}/lenders/*", "--dataset", "lw_cli",
+        "--table", "counts", "--location", f"{root}/counts",
+    ])
+    assert table["rows_written"] == 3
+    rows = sorted(tuple(r) for r in spark.read.table("lw_cli.counts").collect())
+    assert rows == [("", 0), ("1", 1), ("1", 2)]
