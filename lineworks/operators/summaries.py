@@ -51,3 +51,26 @@ def repeated_ids(loans: DataFrame) -> DataFrame:
     )
     return per_id.where(F.col("lines") >= 2)
 
+
+
+def _finite(x):
+    return ~F.isnan(x) & (F.abs(x) != float("inf"))
+
+
+def funding_gaps_by_status(loans: DataFrame) -> DataFrame:
+    """Per exact status: loans, how many were funded below the asked amount, and by how much.
+
+    ``underfunded`` counts rows whose funded amount is below the loan amount, and
+    ``shortfall`` sums the differences over those rows; both only look at rows where
+    both amounts are finite.  Rows with a NaN or infinite amount are counted apart in
+    ``non_finite`` rather than being ordered against numbers.
+    """
+    funded, asked = F.col("funded_amount"), F.col("loan_amount")
+    finite = _finite(funded) & _finite(asked)
+    short = finite & (funded < asked)
+    return loans.groupBy("status").agg(
+        F.count(F.lit(1)).alias("loans"),
+        F.count_if(short).cast("long").alias("underfunded"),
+        F.coalesce(F.sum(F.when(short, asked - funded)), F.lit(0.0)).alias("shortfall"),
+        F.count_if(~finite).cast("long").alias("non_finite"),
+    )

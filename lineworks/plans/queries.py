@@ -105,6 +105,11 @@ def loan_totals_by_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summaries.totals_by_status(clean_loans(spark, tables_dir))
 
 
+def loan_funding_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per status: well-formed loans, how many were funded below the asked amount, and the shortfall."""
+    return summaries.funding_gaps_by_status(clean_loans(spark, tables_dir))
+
+
 def repeated_loan_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loan ids on two or more well-formed lines, with how many distinct values they had."""
     return summaries.repeated_ids(clean_loans(spark, tables_dir))

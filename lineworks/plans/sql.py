@@ -85,6 +85,14 @@ LOAN_TOTALS_BY_STATUS_SQL = _from_parsed(
     "SELECT c7 AS status, count(*)::BIGINT AS loans, sum(funded_amount) AS funded_total, "
     "sum(loan_amount) AS loan_total FROM parsed WHERE ok GROUP BY c7"
 )
+LOAN_FUNDING_GAPS_SQL = (
+    f"WITH loans AS ({CLEAN_LOANS_SQL}), flagged AS (SELECT *, "
+    "(isfinite(funded_amount) AND isfinite(loan_amount)) AS finite FROM loans) "
+    "SELECT status, count(*)::BIGINT AS loans, "
+    "count(*) FILTER (WHERE finite AND funded_amount < loan_amount)::BIGINT AS underfunded, "
+    "coalesce(sum(loan_amount - funded_amount) FILTER (WHERE finite AND funded_amount < loan_amount), 0.0) "
+    "AS shortfall, count(*) FILTER (WHERE NOT finite)::BIGINT AS non_finite FROM flagged GROUP BY status"
+)
 REPEATED_LOAN_IDS_SQL = _from_parsed(
     "SELECT loan_id, sum(n)::BIGINT AS lines, count(*)::BIGINT AS variants FROM ("
     "SELECT c0 AS loan_id, count(*) AS n FROM parsed WHERE ok "

@@ -103,3 +103,18 @@ def test_plain_decimal_hard_values(spark):
 def test_data_lines_drop_line_one_and_final_cr(spark):
     lines = line_table(spark, {"a": ["h\r", "x\r", "y", "\r"], "b": ["only"]})
     assert sorted(r["line"] for r in data_lines(lines).collect()) == ["", "x", "y"]
+
+
+def test_funding_gaps_by_status(spark):
+    from lineworks.operators.summaries import funding_gaps_by_status
+
+    nan, inf = float("nan"), float("inf")
+    loans = spark.createDataFrame(
+        [("1", 100.0, 250.0, "funded"), ("2", 250.0, 250.0, "funded"), ("3", 300.0, 200.0, "funded"),
+         ("4", nan, 50.0, "funded"), ("5", 10.0, inf, "expired"), ("6", 0.0, 25.5, "expired"),
+         ("6", 0.0, 25.5, "expired"), ("7", 5.0, 5.0, "")],
+        "loan_id string, funded_amount double, loan_amount double, status string",
+    )
+    got = {r["status"]: (r["loans"], r["underfunded"], r["shortfall"], r["non_finite"])
+           for r in funding_gaps_by_status(loans).collect()}
+    assert got == {"funded": (4, 1, 150.0, 1), "expired": (3, 2, 51.0, 1), "": (1, 0, 0.0, 0)}
