@@ -122,3 +122,16 @@ def test_list_counts_do_not_depend_on_partitioning(spark, tables_dir):
     # A line's count is its number of commas.
     brute = Counter((line.split(",")[0], line.count(",")) for line in (r["line"] for r in raw.collect()))
     assert a == brute
+
+
+def test_new_summaries_pre_aggregate_and_prune(spark, tables_dir):
+    reach = plan_text(Q.lender_loan_reach(spark, tables_dir))
+    assert reach.count("partial_count") >= 1 and "partial_sum" in reach
+    assert "ReadSchema: struct<line_no:bigint,line:string>" in reach
+    missing = plan_text(Q.loans_without_lender_list(spark, tables_dir))
+    assert "LeftAnti" in missing
+    # The lender side is reduced to distinct keys inside each task before any exchange.
+    lender_side = missing[missing.index("LeftAnti"):]
+    assert lender_side.count("HashAggregate(keys=[__key") >= 2
+    by_file = plan_text(Q.lender_counts_by_file(spark, tables_dir))
+    assert "partial_count" in by_file and "count(distinct" not in by_file.lower()
