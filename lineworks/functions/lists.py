@@ -39,9 +39,31 @@ def clean_piece(piece: Column) -> Column:
     return F.btrim(piece, F.lit(PIECE_TRIM_CHARS))
 
 
+def _regex_class(chars: str) -> str:
+    return "".join("\\" + c if c in "[]\\^-" else c for c in chars)
+
+
+_TRIM = _regex_class(PIECE_TRIM_CHARS)
+# One list piece (from the line start or a comma): trim characters skipped, then the
+# name up to its last character that is neither a comma nor a trim character.  A
+# piece made only of trim characters does not match, so it yields no name.
+CLEAN_NAME_PATTERN = f"(?:^|,)[{_TRIM}]*+([^,]*[^,{_TRIM}])"
+
+
+def _after_key(line: Column) -> Column:
+    """The text after the first comma; '' when there is none (NULL stays NULL)."""
+    pos = F.instr(line, ",")
+    return F.when(pos > 0, F.substr(line, pos + 1)).when(pos == 0, F.lit(""))
+
+
 def clean_members(line: Column) -> Column:
-    """Cleaned, non-empty pieces after the first, in order, repeats kept."""
-    return F.filter(F.transform(list_members(line), clean_piece), lambda m: m != F.lit(""))
+    """Cleaned, non-empty pieces after the first, in order, repeats kept.
+
+    Equal to trimming every piece with ``clean_piece`` and dropping empty ones, but
+    done by one regular-expression scan, which stays inside generated code (array
+    lambdas are evaluated row by row outside it).
+    """
+    return F.regexp_extract_all(_after_key(line), F.lit(CLEAN_NAME_PATTERN), F.lit(1))
 
 
 def clean_member_count(line: Column) -> Column:
