@@ -74,3 +74,24 @@ def funding_gaps_by_status(loans: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(short, asked - funded)), F.lit(0.0)).alias("shortfall"),
         F.count_if(~finite).cast("long").alias("non_finite"),
     )
+
+
+_MICROS_PER_DAY = 86_400_000_000
+
+
+def utc_day(ts):
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(_MICROS_PER_DAY)).cast("int"))
+
+
+def totals_by_landing_day(loans: DataFrame) -> DataFrame:
+    """Per UTC day of arrival and exact status: loan rows and the sums of both amounts.
+
+    Takes loans with their ``landed_at``; a partial aggregate, so a busy day is
+    pre-summed inside each task.
+    """
+    return loans.groupBy(utc_day(F.col("landed_at")).alias("landing_day"), "status").agg(
+        F.count(F.lit(1)).alias("loans"),
+        F.sum("funded_amount").alias("funded_total"),
+        F.sum("loan_amount").alias("loan_total"),
+    )

@@ -110,6 +110,11 @@ def loan_funding_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summaries.funding_gaps_by_status(clean_loans(spark, tables_dir))
 
 
+def loan_funding_by_landing_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day of arrival and status: well-formed loans and their funded and asked totals."""
+    return summaries.totals_by_landing_day(clean_loans_with_source(spark, tables_dir))
+
+
 def repeated_loan_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loan ids on two or more well-formed lines, with how many distinct values they had."""
     return summaries.repeated_ids(clean_loans(spark, tables_dir))

@@ -93,6 +93,10 @@ LOAN_FUNDING_GAPS_SQL = (
     "coalesce(sum(loan_amount - funded_amount) FILTER (WHERE finite AND funded_amount < loan_amount), 0.0) "
     "AS shortfall, count(*) FILTER (WHERE NOT finite)::BIGINT AS non_finite FROM flagged GROUP BY status"
 )
+LOAN_FUNDING_BY_LANDING_DAY_SQL = _from_parsed(
+    "SELECT CAST(timezone('UTC', landed_at) AS DATE) AS landing_day, c7 AS status, count(*)::BIGINT AS loans, "
+    "sum(funded_amount) AS funded_total, sum(loan_amount) AS loan_total FROM parsed WHERE ok GROUP BY 1, 2"
+)
 REPEATED_LOAN_IDS_SQL = _from_parsed(
     "SELECT loan_id, sum(n)::BIGINT AS lines, count(*)::BIGINT AS variants FROM ("
     "SELECT c0 AS loan_id, count(*) AS n FROM parsed WHERE ok "

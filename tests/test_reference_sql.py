@@ -21,6 +21,7 @@ REFERENCE_SQL = {
     "parse_errors_by_file": S.PARSE_ERRORS_BY_FILE_SQL,
     "loan_totals_by_status": S.LOAN_TOTALS_BY_STATUS_SQL,
     "loan_funding_gaps": S.LOAN_FUNDING_GAPS_SQL,
+    "loan_funding_by_landing_day": S.LOAN_FUNDING_BY_LANDING_DAY_SQL,
     "repeated_loan_ids": S.REPEATED_LOAN_IDS_SQL,
     "loans_with_lender_totals": S.LOANS_WITH_LENDER_TOTALS_SQL,
     "loans_without_lender_list": S.LOANS_WITHOUT_LENDER_LIST_SQL,

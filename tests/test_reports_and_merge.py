@@ -118,3 +118,29 @@ def test_funding_gaps_by_status(spark):
     got = {r["status"]: (r["loans"], r["underfunded"], r["shortfall"], r["non_finite"])
            for r in funding_gaps_by_status(loans).collect()}
     assert got == {"funded": (4, 1, 150.0, 1), "expired": (3, 2, 51.0, 1), "": (1, 0, 0.0, 0)}
+
+
+def test_totals_by_landing_day_uses_the_utc_day(spark):
+    from datetime import date, datetime, timezone
+
+    from lineworks.operators.summaries import totals_by_landing_day
+
+    rows = [
+        ("1", 10.0, 20.0, "funded", datetime(2025, 3, 1, 23, 30, tzinfo=timezone.utc)),
+        ("2", 5.0, 5.0, "funded", datetime(2025, 3, 2, 0, 30, tzinfo=timezone.utc)),
+        ("2", 5.0, 5.0, "funded", datetime(2025, 3, 2, 0, 30, tzinfo=timezone.utc)),
+        ("3", 1.0, 2.0, "expired", datetime(2025, 3, 2, 12, 0, tzinfo=timezone.utc)),
+    ]
+    schema = "loan_id string, funded_amount double, loan_amount double, status string, landed_at timestamp"
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        loans = spark.createDataFrame(rows, schema)
+        got = sorted(tuple(r) for r in totals_by_landing_day(loans).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == [
+        (date(2025, 3, 1), "funded", 1, 10.0, 20.0),
+        (date(2025, 3, 2), "expired", 1, 1.0, 2.0),
+        (date(2025, 3, 2), "funded", 2, 10.0, 10.0),
+    ]
