@@ -135,3 +135,26 @@ def test_new_summaries_pre_aggregate_and_prune(spark, tables_dir):
     assert lender_side.count("HashAggregate(keys=[__key") >= 2
     by_file = plan_text(Q.lender_counts_by_file(spark, tables_dir))
     assert "partial_count" in by_file and "count(distinct" not in by_file.lower()
+
+
+def test_load_job_plans_are_one_narrow_pass(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from lineworks.functions.text import format_loan_line
+    from lineworks.plans import jobs
+
+    root = Path(tempfile.mkdtemp(prefix="plans-", dir=scratch))
+    write_file(root / "loans" / "a.csv.gz", ["h", "1,a,b,c,d,10,20,funded"])
+    write_file(root / "lenders" / "a.csv", ["h", "1,[x, y]"])
+    loans = parse.clean_records(jobs.validated_loan_files(spark, f"{root}/loans/*"))
+    report = loans.select(format_loan_line(*[F.col(c) for c in parse.LOAN_COLUMNS]).alias("value"))
+    counts = jobs.counted_lender_files(spark, f"{root}/lenders/*")
+    for df in (report, loans, counts):
+        plan = plan_text(df)
+        assert "Exchange" not in plan
+        assert plan.count("FileScan") == 1 and plan.count("MapInArrow") == 1
+        assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+    assert plan_text(loans).count("regexp_extract_all") == 1
+    # The lender lines are counted before the Arrow step: no list text goes through it.
+    arrow_line = next(line for line in plan_text(counts).splitlines() if "MapInArrow" in line)
+    assert "line#" not in arrow_line
