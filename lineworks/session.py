@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import SparkSession
 
 # Settings the jobs rely on: ANSI casts are avoided with try_cast, so these are about
@@ -46,6 +44,9 @@ def shared_dir(spark: SparkSession) -> str:
     return value.rstrip("/")
 
 
-def new_shared_path(spark: SparkSession, kind: str) -> str:
-    """A fresh, unique path under the shared folder."""
-    return f"{shared_dir(spark)}/lineworks-{kind}-{uuid.uuid4().hex}"
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The shared folder, also set as the context's checkpoint folder if it has none."""
+    folder = shared_dir(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
+    return folder

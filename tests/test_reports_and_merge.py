@@ -6,6 +6,7 @@ import math
 from collections import Counter
 from datetime import datetime
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -144,3 +145,19 @@ def test_totals_by_landing_day_uses_the_utc_day(spark):
         (date(2025, 3, 2), "expired", 1, 1.0, 2.0),
         (date(2025, 3, 2), "funded", 2, 10.0, 10.0),
     ]
+
+
+def test_shared_dir_needs_a_configured_folder():
+    from types import SimpleNamespace
+
+    from lineworks.session import shared_dir
+
+    def session(conf_value, context_dir):
+        conf = SimpleNamespace(get=lambda key, default=None: conf_value)
+        context = SimpleNamespace(getCheckpointDir=lambda: context_dir)
+        return SimpleNamespace(conf=conf, sparkContext=context)
+
+    assert shared_dir(session("hdfs://cluster/shared/", None)) == "hdfs://cluster/shared"
+    assert shared_dir(session(None, "file:/shared/ck")) == "file:/shared/ck"
+    with pytest.raises(RuntimeError):
+        shared_dir(session(None, None))
