@@ -6,7 +6,7 @@ or one loan id holding a large share of the rows) is pre-summed inside each task
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lineworks.operators.parse import OK, validate_records
@@ -95,3 +95,34 @@ def totals_by_landing_day(loans: DataFrame) -> DataFrame:
         F.sum("funded_amount").alias("funded_total"),
         F.sum("loan_amount").alias("loan_total"),
     )
+
+
+def status_history(loans: DataFrame) -> DataFrame:
+    """Per loan id on two or more rows, one row per status it held, in arrival terms.
+
+    Takes loans with their ``file``, ``line_no`` and ``landed_at``.  Each row gives the
+    ``lines`` of that (id, status) and the first and last arrival, ordered by
+    (``landed_at``, ``file``, ``line_no``); sorting an id's rows by first arrival
+    reads as its history.  The rows are first reduced to one per (id, status) with
+    partial aggregates (``count`` and ``min``/``max`` of an arrival struct), so an id
+    holding a large share of the lines is pre-reduced inside each task.  The per-id
+    line total is then a window over those reduced rows: it sees one row per distinct
+    status of an id, never the id's lines, and keeps the plan to one scan (a join
+    with a separate per-id count would read and parse the input twice).
+    """
+    arrival = F.struct("landed_at", "file", "line_no")
+    spans = loans.groupBy("loan_id", "status").agg(
+        F.count(F.lit(1)).alias("lines"), F.min(arrival).alias("first"), F.max(arrival).alias("last")
+    )
+    with_total = spans.withColumn("id_lines", F.sum("lines").over(Window.partitionBy("loan_id")))
+    return with_total.where(F.col("id_lines") >= 2).select(
+        "loan_id",
+        "status",
+        "lines",
+        F.col("first.landed_at").alias("first_landed_at"),
+        F.col("first.file").alias("first_file"),
+        F.col("first.line_no").alias("first_line_no"),
+        F.col("last.landed_at").alias("last_landed_at"),
+        F.col("last.file").alias("last_file"),
+        F.col("last.line_no").alias("last_line_no"),
+    )

@@ -120,6 +120,11 @@ def repeated_loan_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summaries.repeated_ids(clean_loans(spark, tables_dir))
 
 
+def loan_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per loan id on two or more well-formed lines: each status held, its lines, first and last arrival."""
+    return summaries.status_history(clean_loans_with_source(spark, tables_dir))
+
+
 def loans_with_lender_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Well-formed loans with the total lender count of their id in the lender lists."""
     return join_lender_totals(clean_loans(spark, tables_dir), lender_data_lines(spark, tables_dir))

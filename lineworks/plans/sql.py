@@ -103,6 +103,18 @@ REPEATED_LOAN_IDS_SQL = _from_parsed(
     "GROUP BY c0, funded_amount, loan_amount, c7) GROUP BY loan_id HAVING sum(n) >= 2"
 )
 
+LOAN_STATUS_HISTORY_SQL = (
+    f"WITH loans AS ({CLEAN_LOANS_WITH_SOURCE_SQL}), ranked AS (SELECT *, "
+    "row_number() OVER (PARTITION BY loan_id, status ORDER BY landed_at, file, line_no) AS r_first, "
+    "row_number() OVER (PARTITION BY loan_id, status ORDER BY landed_at DESC, file DESC, line_no DESC) AS r_last, "
+    "count(*) OVER (PARTITION BY loan_id, status) AS lines, "
+    "count(*) OVER (PARTITION BY loan_id) AS id_lines FROM loans) "
+    "SELECT f.loan_id, f.status, f.lines::BIGINT AS lines, f.landed_at AS first_landed_at, f.file AS first_file, "
+    "f.line_no AS first_line_no, l.landed_at AS last_landed_at, l.file AS last_file, l.line_no AS last_line_no "
+    "FROM ranked f JOIN ranked l ON f.loan_id = l.loan_id AND f.status = l.status AND l.r_last = 1 "
+    "WHERE f.r_first = 1 AND f.id_lines >= 2"
+)
+
 # Lender lines: split at every comma.
 _LENDER_DATA = f"WITH data AS ({_data_lines('lender_lines')}), pieces AS (SELECT *, string_split(line, ',') AS p FROM data)"
 _CLEAN_PIECES = "list_filter(list_transform(p[2:], lambda x: trim(x, ' \t[]\"')), lambda x: x <> '')"

@@ -23,6 +23,7 @@ REFERENCE_SQL = {
     "loan_funding_gaps": S.LOAN_FUNDING_GAPS_SQL,
     "loan_funding_by_landing_day": S.LOAN_FUNDING_BY_LANDING_DAY_SQL,
     "repeated_loan_ids": S.REPEATED_LOAN_IDS_SQL,
+    "loan_status_history": S.LOAN_STATUS_HISTORY_SQL,
     "loans_with_lender_totals": S.LOANS_WITH_LENDER_TOTALS_SQL,
     "loans_without_lender_list": S.LOANS_WITHOUT_LENDER_LIST_SQL,
     "split_key_list": S.SPLIT_KEY_LIST_SQL,

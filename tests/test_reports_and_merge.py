@@ -147,6 +147,43 @@ def test_totals_by_landing_day_uses_the_utc_day(spark):
     ]
 
 
+
+def test_status_history_matches_a_plain_python_walk(spark):
+    from datetime import timezone
+
+    day = lambda d, h: datetime(2025, 3, d, h, tzinfo=timezone.utc)
+    rows = (
+        # A hot id: many lines, three statuses, a copied line and an arrival tie
+        # broken by file and then line number.
+        [("hot", 1.0, 2.0, "fundraising", "a.csv", n, day(1, 0)) for n in range(2, 60)]
+        + [("hot", 1.0, 2.0, "fundraising", "a.csv", 7, day(1, 0))]
+        + [("hot", 2.0, 2.0, "funded", "b.csv", 3, day(2, 0)), ("hot", 2.0, 2.0, "funded", "a.csv", 9, day(2, 0))]
+        + [("hot", 2.0, 2.0, "fundraising", "c.csv", 2, day(3, 0))]
+        # An id seen once (left out), an id seen twice with one status, and an id
+        # whose only difference is the status text.
+        + [("once", 1.0, 1.0, "funded", "a.csv", 90, day(1, 0))]
+        + [("twice", 1.0, 1.0, "expired", "b.csv", 5, day(4, 0)), ("twice", 1.0, 1.0, "expired", "a.csv", 5, day(4, 1))]
+        + [("case", 1.0, 1.0, "funded", "a.csv", 91, day(1, 0)), ("case", 1.0, 1.0, "Funded", "a.csv", 92, day(1, 0))]
+    )
+    schema = (
+        "loan_id string, funded_amount double, loan_amount double, status string, "
+        "file string, line_no long, landed_at timestamp"
+    )
+    loans = spark.createDataFrame(rows, schema).repartition(4)
+    got = sorted(tuple(r) for r in summaries.status_history(loans).collect())
+
+    per_id = Counter(r[0] for r in rows)
+    spans = {}
+    for loan_id, _, _, status, file, line_no, landed in rows:
+        if per_id[loan_id] >= 2:
+            spans.setdefault((loan_id, status), []).append((landed, file, line_no))
+    want = sorted(
+        (loan_id, status, len(seen), *min(seen), *max(seen)) for (loan_id, status), seen in spans.items()
+    )
+    # Collected timestamps are local wall-clock times; compare them as UTC instants.
+    as_utc = lambda r: (*r[:3], r[3].astimezone(timezone.utc), *r[4:6], r[6].astimezone(timezone.utc), *r[7:])
+    assert [as_utc(r) for r in got] == want
+
 def test_shared_dir_needs_a_configured_folder():
     from types import SimpleNamespace
 
