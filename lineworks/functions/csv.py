@@ -24,6 +24,9 @@ FIELD_TOKEN_PATTERN = (
     r'(?<=^|,)("[^"]*+(?:""[^"]*+)*+(?:"[^,]*+)?+|[^,]*+)(?:,|\z)'
 )
 
+# A raw token whose opening quote is never closed: it runs to the end of the line.
+UNCLOSED_TOKEN_PATTERN = r'(?s)\A"[^"]*+(?:""[^"]*+)*+\z'
+
 # A raw quoted token: group 1 is the quoted text (quotes still doubled), group 2 the
 # literal rest after the closing quote.
 QUOTED_TOKEN_PATTERN = r'(?s)\A"([^"]*+(?:""[^"]*+)*+)"?+(.*+)\z'
@@ -33,11 +36,35 @@ def _lit(value: str) -> Column:
     return F.lit(value)
 
 
+def scan_field_tokens(line: Column) -> Column:
+    """The single regular-expression scan of ``line``; see ``complete_tokens``."""
+    return F.regexp_extract_all(line, _lit(FIELD_TOKEN_PATTERN), F.lit(1))
+
+
+def complete_tokens(tokens: Column) -> Column:
+    """Raw field tokens from the result of ``scan_field_tokens``.
+
+    The scan yields one token too many in two cases, and the last one is dropped: an
+    empty line (exactly one empty token, but a line with no fields), and a line whose
+    unclosed quote swallows a final comma (the look-behind sees that comma and adds
+    an empty field).  An unclosed token always runs to the end of the line, so any
+    token after one is that extra field.  Only the token array is inspected, with the
+    cheap tests first, so the line is not scanned again.
+    """
+    n = F.size(tokens)
+    last, before = F.get(tokens, n - 1), F.get(tokens, n - 2)
+    extra = ((n == 1) & (last == _lit(""))) | (
+        (n >= 2)
+        & (last == _lit(""))
+        & before.endswith(_lit(","))
+        & before.rlike(UNCLOSED_TOKEN_PATTERN)
+    )
+    return F.when(extra, F.slice(tokens, 1, n - 1)).otherwise(tokens)
+
+
 def raw_field_tokens(line: Column) -> Column:
     """ARRAY<STRING> of raw field tokens (quotes not yet removed)."""
-    return F.when(line == _lit(""), F.array().cast("array<string>")).otherwise(
-        F.regexp_extract_all(line, _lit(FIELD_TOKEN_PATTERN), F.lit(1))
-    )
+    return complete_tokens(scan_field_tokens(line))
 
 
 def unquote_token(token: Column) -> Column:
@@ -49,9 +76,14 @@ def unquote_token(token: Column) -> Column:
     )
 
 
+def fields_of_tokens(tokens: Column) -> Column:
+    """ARRAY<STRING> of field values from raw tokens."""
+    return F.transform(tokens, unquote_token)
+
+
 def csv_fields(line: Column) -> Column:
     """ARRAY<STRING> of all field values of ``line``."""
-    return F.transform(raw_field_tokens(line), unquote_token)
+    return fields_of_tokens(raw_field_tokens(line))
 
 
 def field_at(tokens: Column, position: int) -> Column:

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from lineworks.functions.csv import csv_fields, field_at, raw_field_tokens
+from lineworks.functions.csv import complete_tokens, field_at, fields_of_tokens, scan_field_tokens
 from lineworks.functions.numbers import is_number, to_double
 from lineworks.schema import LOAN_LAYOUT, RecordLayout
 
@@ -37,14 +37,17 @@ def _others(df: DataFrame, drop: Sequence[str] = ()) -> list[str]:
 
 def parse_csv_lines(lines: DataFrame) -> DataFrame:
     """``line`` plus ``fields``: every field of the line, unquoted, nothing trimmed."""
-    return materialize(lines, _others(lines, ["fields"]), fields=csv_fields(F.col("line")))
+    keep = _others(lines, ["fields"])
+    tokens = materialize(lines, keep, **{_TOKENS: scan_field_tokens(F.col("line"))})
+    return tokens.select(*keep, fields_of_tokens(complete_tokens(F.col(_TOKENS))).alias("fields"))
 
 
 def loan_fields_by_position(lines: DataFrame, positions: Sequence[int] = LOAN_LAYOUT.positions) -> DataFrame:
     """Fields at ``positions`` as ``c<N>`` strings; NULL where the line is too short."""
     keep = _others(lines)
-    tokens = materialize(lines, keep, **{_TOKENS: raw_field_tokens(F.col("line"))})
-    return tokens.select(*keep, *[field_at(F.col(_TOKENS), p).alias(f"c{p}") for p in positions])
+    tokens = materialize(lines, keep, **{_TOKENS: scan_field_tokens(F.col("line"))})
+    t = complete_tokens(F.col(_TOKENS))
+    return tokens.select(*keep, *[field_at(t, p).alias(f"c{p}") for p in positions])
 
 
 def validate_records(lines: DataFrame, layout: RecordLayout = LOAN_LAYOUT, keep: Sequence[str] | None = None) -> DataFrame:
@@ -57,8 +60,8 @@ def validate_records(lines: DataFrame, layout: RecordLayout = LOAN_LAYOUT, keep:
     values are a plain projection of those, all in one code-generated stage.
     """
     keep = list(_others(lines) if keep is None else keep)
-    tokens = materialize(lines, keep, **{_TOKENS: raw_field_tokens(F.col("line"))})
-    t = F.col(_TOKENS)
+    tokens = materialize(lines, keep, **{_TOKENS: scan_field_tokens(F.col("line"))})
+    t = complete_tokens(F.col(_TOKENS))
     a, b = layout.amount_positions
     fields = materialize(
         tokens,

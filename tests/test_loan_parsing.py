@@ -109,6 +109,14 @@ def test_parse_csv_lines_fields(spark):
     assert rows[""] == []
 
 
+def test_unclosed_quote_swallowing_a_final_comma(spark):
+    lines = ['",', 'a,"b,', '"x,,', 'a,', ',', '"b",', '"""",']
+    df = lines_df(spark, lines)
+    rows = {r["line"]: r["fields"] for r in parse.parse_csv_lines(df).collect()}
+    assert [rows[s] for s in lines] == [[","], ["a", "b,"], ["x,,"], ["a", ""], ["", ""], ["b", ""], ['"', ""]]
+    assert [rows[s] for s in lines] == [python_csv_fields(s) for s in lines]
+
+
 def test_number_forms(spark):
     good = ["325.0", "325", "3.250e+02", " 325.0 ", "-25.0", "nan", "inf", "-inf", "Infinity", "+.5", "5.", "1E5"]
     bad = ["", "n/a", "10d", "1_000", "1,000", "$25", "0x1p3", "３２", "10f", "1e", "e5", ".", "--1"]
