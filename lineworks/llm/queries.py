@@ -10,6 +10,7 @@ from lineworks.llm.mixing import mix_sources
 from lineworks.llm.quality import judge_quality
 from lineworks.llm.sharding import assign_shards
 from lineworks.llm.simhash import near_copies
+from lineworks.llm.substrings import remove_repeated_passages
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -21,6 +22,13 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return judge_quality(table(spark, folder, "documents").select("doc_id", "text")).select("doc_id", "quality.*")
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the passages that an earlier one has."""
+    cut = remove_repeated_passages(table(spark, folder, "documents").select("doc_id", "text"))
+    one_spaced = F.trim(F.regexp_replace(F.coalesce("repeats.kept_text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    return cut.select("doc_id", "repeats.n_words", "repeats.n_removed", F.sha2(one_spaced, 256).alias("kept_sha256"))
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document a mix of the sources takes."""
     mixed = mix_sources(table(spark, folder, "documents").select("doc_id", "text", "source"))
