@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+import hashlib
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lineworks.llm.chat import format_conversations, read_turns, unescaped
 from lineworks.llm.licenses import scan_licenses
 from lineworks.llm.mixing import mix_sources
+from lineworks.llm.packing import pack_documents
 from lineworks.llm.quality import judge_quality
 from lineworks.llm.sharding import assign_shards
 from lineworks.llm.simhash import near_copies
 from lineworks.llm.substrings import remove_repeated_passages
+from lineworks.llm.toxicity import learn_weights, toxicity
+from lineworks.llm.vectors import near_vectors
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -29,6 +36,46 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return cut.select("doc_id", "repeats.n_words", "repeats.n_removed", F.sha2(one_spaced, 256).alias("kept_sha256"))
 
 
+def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's number of links, its group of near copies and whether it is kept."""
+    return near_vectors(table(spark, folder, "embeddings"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score of every document, learned from the labels of two thirds of the ids."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    docs = table(spark, folder, "documents").select("doc_id", "text", held_out.alias("held_out"))
+    labels = table(spark, folder, "labels").select("doc_id", F.col("toxic").alias("label"))
+    weights = learn_weights(docs.where("not held_out").join(labels, "doc_id"))
+    scored = docs.select("doc_id", "held_out", toxicity(F.col("text"), weights).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Sizes and digests of all conversations and their loss masks, read back from the output."""
+
+    @F.arrow_udf("n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string")
+    def digests(formatted: pa.Array, spans: pa.Array) -> pa.Array:
+        out = []
+        for text, turns in zip(formatted.to_pylist(), spans.to_pylist()):
+            read = read_turns(text)
+            learned = "".join(unescaped(text[t["text_start"] : t["text_end"]]) for t in turns if t["role"] == "assistant")
+            whole = "".join(f"{t.role}\n{t.text}\n" for t in read)
+            out.append((len(read), hashlib.sha256(whole.encode()).hexdigest(), len(learned), hashlib.sha256(learned.encode()).hexdigest()))
+        names = ["n_turns", "turns_sha256", "loss_chars", "loss_sha256"]
+        return pa.StructArray.from_arrays([pa.array(c) for c in zip(*out)], names)
+
+    rendered = format_conversations(conversations)
+    read = rendered.withColumn("read", digests.asNondeterministic()("formatted", "turns"))
+    return read.select("conv_id", "read.*", F.length("formatted").cast("long").alias("formatted_chars"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every piece of every tokenized document lies in sequences of 2048 tokens."""
+    packed = pack_documents(table(spark, folder, "documents"), with_ids=False)
+    return packed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document a mix of the sources takes."""
     mixed = mix_sources(table(spark, folder, "documents").select("doc_id", "text", "source"))

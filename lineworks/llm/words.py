@@ -66,21 +66,22 @@ class Words:
     def counts(self) -> np.ndarray:
         return np.diff(self.first)
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word's bytes."""
+    def hashes(self, most: int | None = None) -> np.ndarray:
+        """A 64-bit hash of each word's bytes, or of its first ``most`` bytes."""
+        stop = self.end if most is None else np.minimum(self.end, self.start + most)
         out = np.empty(len(self.start), np.uint64)
         i = 0
         while i < len(out):
             j = max(i + 1, int(np.searchsorted(self.end, self.start[i] + CHUNK_BYTES, "right")))
             low, high = self.start[i], self.end[j - 1]
             spans = Spans(BYTE_CODES[self.data[low:high]])
-            out[i:j] = spans.hashes(self.start[i:j] - low, self.end[i:j] - low)
+            out[i:j] = spans.hashes(self.start[i:j] - low, stop[i:j] - low)
             i = j
         return out
 
 
-def words_of(texts: pa.Array) -> Words:
-    """The words of a string or binary column; a null text has none."""
+def words_of(texts: pa.Array, gaps: np.ndarray = IS_SPACE) -> Words:
+    """The words of a string or binary column, parted by the bytes in ``gaps``; a null text has none."""
     texts = texts.cast(pa.large_binary())
     if texts.null_count:
         texts = pc.fill_null(texts, b"")
@@ -88,7 +89,7 @@ def words_of(texts: pa.Array) -> Words:
     body = texts.buffers()[2]
     data = np.frombuffer(body, np.uint8)[offsets[0] : offsets[-1]] if body is not None else np.empty(0, np.uint8)
     offsets = offsets - offsets[0]
-    solid = ~IS_SPACE[data]
+    solid = ~gaps[data]
     begins, ends = solid.copy(), solid.copy()
     begins[1:] &= ~solid[:-1]
     ends[:-1] &= ~solid[1:]
