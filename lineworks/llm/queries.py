@@ -43,10 +43,10 @@ def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """A toxicity score of every document, learned from the labels of two thirds of the ids."""
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
     docs = table(spark, folder, "documents").select("doc_id", "text", held_out.alias("held_out"))
-    labels = table(spark, folder, "labels").select("doc_id", F.col("toxic").alias("label"))
-    weights = learn_weights(docs.where("not held_out").join(labels, "doc_id"))
+    labels = table(spark, folder, "labels").where(~held_out)
+    weights = learn_weights(docs, labels)
     scored = docs.select("doc_id", "held_out", toxicity(F.col("text"), weights).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
 

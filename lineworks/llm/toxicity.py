@@ -79,8 +79,12 @@ def _fit(bits: int, epochs: int, **rates: float):
 
 
 def learn_weights(
-    examples: DataFrame,
+    docs: DataFrame,
+    labels: DataFrame,
     *,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    label_col: str = "toxic",
     bits: int = 20,
     most_rows: int = 20_000,
     epochs: int = 3,
@@ -89,14 +93,16 @@ def learn_weights(
     l1: float = 5.0,
     l2: float = 0.0,
 ) -> np.ndarray:
-    """Weights of 2**bits hashed features, learned from ``text`` and ``label`` (0 or 1).
+    """Weights of 2**bits hashed features, learned from the labelled documents.
 
-    At most ``most_rows`` examples are used, those with the smallest hashes of their text.
-    They are learned in one task, since every update builds on the one before.  Rows with a
-    null label are ignored.  Without examples all weights are zero.
+    At most ``most_rows`` labels (0 or 1) are used, those with the smallest hashes of their
+    ids; they are chosen before any text is read.  They are learned in one task, since every
+    update builds on the one before.  Null labels and ids are ignored, and a null text has no
+    words.  Without examples all weights are zero.
     """
-    lowered = examples.where("label is not null").select(F.lower("text").alias("text"), F.col("label").cast("int").alias("label"))
-    chosen = lowered.orderBy(F.xxhash64("text"), "label").limit(most_rows)
+    known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).where("id is not null and label is not null")
+    known = known.orderBy(F.xxhash64("id"), "id", "label").limit(most_rows)
+    chosen = docs.select(F.col(id_col).alias("id"), F.lower(text_col).alias("text")).join(F.broadcast(known), "id").select("text", "label")
     fit = _fit(bits, epochs, alpha=alpha, beta=beta, l1=l1, l2=l2)
     learned = chosen.repartition(1).mapInArrow(fit, "feature long, weight double").toArrow()
     weights = np.zeros((1 << bits) + 1, np.float32)
