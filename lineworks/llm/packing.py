@@ -166,13 +166,16 @@ def pack_pieces(pieces: DataFrame, *, id_col: str, length: int = 2048, sizes: in
     Lengths are rounded up to one of ``sizes`` steps.  Only their histogram reaches the
     driver, which solves the cutting-stock problem; each piece then finds its sequence from
     its rank among those of its size.  Ranks are counted in ``buckets`` of a size, so no
-    task sorts all pieces of a common length.  Offsets have no gaps.
+    task sorts all pieces of a common length.  Offsets have no gaps.  Places are worked out
+    without the pieces' other columns, which are joined to them at the end.
     """
     step = length // sizes
-    sized = staged(
-        pieces.withColumn("__size", F.ceil(F.col("length") / step).cast("long") - 1).withColumn(
-            "__bucket", F.pmod(F.xxhash64(id_col, "start"), F.lit(buckets))
-        )
+    whole = staged(pieces.withColumn("__row", F.monotonically_increasing_id()))
+    sized = whole.select(
+        "__row",
+        "length",
+        (F.ceil(F.col("length") / step).cast("long") - 1).alias("__size"),
+        F.pmod(F.xxhash64(id_col, "start"), F.lit(buckets)).alias("__bucket"),
     )
     before = Window.partitionBy("__size").orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = staged(
@@ -187,12 +190,12 @@ def pack_pieces(pieces: DataFrame, *, id_col: str, length: int = 2048, sizes: in
     def sequence(size: pd.Series, rank: pd.Series) -> pd.Series:
         return pd.Series(places.sequence(size.to_numpy(), rank.to_numpy()))
 
-    among = F.row_number().over(Window.partitionBy("__size", "__bucket").orderBy(id_col, "start"))
+    among = F.row_number().over(Window.partitionBy("__size", "__bucket").orderBy("__row"))
     ranked = sized.join(F.broadcast(starts.drop("__n")), ["__size", "__bucket"]).withColumn("__rank", F.col("__before") + among - 1)
     placed = ranked.withColumn("sequence_id", sequence("__size", "__rank"))
     inside = Window.partitionBy("sequence_id").orderBy(F.desc("length"), "__rank").rowsBetween(Window.unboundedPreceding, -1)
     placed = placed.withColumn("offset", F.coalesce(F.sum("length").over(inside), F.lit(0)))
-    return placed.select(*pieces.columns, "sequence_id", "offset")
+    return whole.join(placed.select("__row", "sequence_id", "offset"), "__row").drop("__row")
 
 
 def default_ranks() -> str:

@@ -28,5 +28,5 @@ def staged(df: DataFrame) -> DataFrame:
     clear the shared folder when the jobs that used it have ended.
     """
     path = f"{shared_folder(df.sparkSession)}/lineworks-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
