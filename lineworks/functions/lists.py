@@ -13,6 +13,11 @@ from pyspark.sql import functions as F
 PIECE_TRIM_CHARS = ' \t[]"'
 
 
+def trimmed(text: Column) -> Column:
+    """``text`` without ASCII white space at either end."""
+    return F.btrim(text, F.lit(" \t\n\v\f\r"))
+
+
 def pieces(line: Column) -> Column:
     """All comma-separated pieces of ``line``, empty ones kept."""
     return F.split(line, ",", -1)
@@ -71,5 +76,5 @@ def clean_member_count(line: Column) -> Column:
 
 
 def trimmed_key(line: Column) -> Column:
-    """The first piece with spaces removed from both ends."""
-    return F.trim(list_key(line))
+    """The first piece without white space at either end."""
+    return trimmed(list_key(line))

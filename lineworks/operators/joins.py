@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lineworks.functions.lists import member_count, trimmed_key
+from lineworks.functions.lists import member_count, trimmed, trimmed_key
 
 
 def lender_totals_by_key(lender_lines: DataFrame) -> DataFrame:
@@ -28,7 +28,7 @@ def loans_with_lender_totals(loans: DataFrame, lender_lines: DataFrame) -> DataF
     partitions.
     """
     totals = lender_totals_by_key(lender_lines)
-    keyed = loans.withColumn("__key", F.trim(F.col("loan_id")))
+    keyed = loans.withColumn("__key", trimmed(F.col("loan_id")))
     joined = keyed.join(totals, on="__key", how="left")
     return joined.select(
         "loan_id",
@@ -48,5 +48,5 @@ def loans_without_lender_list(loans: DataFrame, lender_lines: DataFrame) -> Data
     under the broadcast threshold and splits skewed loan partitions otherwise.
     """
     keys = lender_lines.select(trimmed_key(F.col("line")).alias("__key")).distinct()
-    keyed = loans.withColumn("__key", F.trim(F.col("loan_id")))
+    keyed = loans.withColumn("__key", trimmed(F.col("loan_id")))
     return keyed.join(keys, on="__key", how="left_anti").drop("__key")

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import reduce
+from itertools import islice
 from typing import Any
 
 import pyarrow as pa
@@ -19,23 +20,25 @@ from pyspark.sql.types import DataType, StructType
 RowFunction = Callable[[dict[str, Any]], Iterable[Mapping[str, Any] | Sequence[Any]]]
 Step = Callable[[DataFrame], DataFrame]
 
+#: Output rows that a task holds at once, however many a function yields.
+OUTPUT_ROWS = 10_000
+
 
 def flat_map_rows(df: DataFrame, fn: RowFunction, schema: StructType | str) -> DataFrame:
     """Apply ``fn`` to every row (as a dict); it yields any number of output rows.
 
     Output rows are dicts or tuples matching ``schema``.  Rows are handed over in
-    Arrow batches (``mapInArrow``), so only the user function itself runs per row.
+    Arrow batches (``mapInArrow``), so only the user function itself runs per row, and
+    output leaves in chunks of ``OUTPUT_ROWS``.
     """
     out_schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     names = out_schema.names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for row in batch.to_pylist():
-                for out in fn(row):
-                    rows.append(dict(out) if isinstance(out, Mapping) else dict(zip(names, out)))
-            yield pa.RecordBatch.from_pylist(rows, schema=_arrow_schema(out_schema))
+        made = (out for batch in batches for row in batch.to_pylist() for out in fn(row))
+        while rows := list(islice(made, OUTPUT_ROWS)):
+            named = [dict(out) if isinstance(out, Mapping) else dict(zip(names, out)) for out in rows]
+            yield pa.RecordBatch.from_pylist(named, schema=_arrow_schema(out_schema))
 
     return df.mapInArrow(run, out_schema)
 

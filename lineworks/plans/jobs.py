@@ -21,11 +21,13 @@ from lineworks.functions.text import format_lender_line, format_loan_line
 from lineworks.functions.lists import list_key, member_count
 from lineworks.operators.merge import merge_latest
 from lineworks.operators.parse import (
-    clean_loans_with_source,
     OK,
+    PREVIEW_LENGTH,
+    clean_loans_with_source,
     clean_records,
     log_rejected_batch,
     observe_parse_errors,
+    preview,
     validate_records,
 )
 from lineworks.schema import LENDER_COUNT_TABLE_SCHEMA, LOAN_LAYOUT, LOAN_TABLE_SCHEMA, RecordLayout
@@ -54,14 +56,14 @@ def validate_loan_scan(tagged: DataFrame, layout: RecordLayout = LOAN_LAYOUT, lo
     rejected lines, on the executors, as the batches pass: one narrow pass, no
     second scan for the log.
 
-    Only rejected lines keep their text (``line`` is NULL on kept rows, and absent
-    without ``log_rejects``): the parsed fields are all the loads need, so the long
+    Only rejected lines keep the start of their text (``line`` is NULL on kept rows, and
+    absent without ``log_rejects``): the parsed fields are all the loads need, so the long
     line text of kept rows never crosses into the Arrow step.
     """
     checked = validate_records(tagged, layout)
     if not log_rejects:
         return drop_first_line_of_files(checked.drop("line"))
-    slim = checked.withColumn("line", F.when(~F.col(OK), F.col("line")))
+    slim = checked.withColumn("line", F.when(~F.col(OK), preview(F.col("line"), PREVIEW_LENGTH)))
     return drop_first_line_of_files(slim, log_rejected_batch)
 
 
@@ -70,7 +72,7 @@ def validated_loan_files(
 ) -> DataFrame:
     """The data lines of loan export files, each parsed and checked once (see ``validate_loan_scan``)."""
     raw = read_text(spark, input_pattern)
-    tagged = tag_splits(raw, [strip_final_cr(F.col("value")).alias("line")])
+    tagged = tag_splits(raw, [strip_final_cr(F.make_valid_utf8("value")).alias("line")])
     return validate_loan_scan(tagged, layout, log_rejects)
 
 
@@ -129,7 +131,7 @@ def count_lender_scan(tagged: DataFrame) -> DataFrame:
 def counted_lender_files(spark: SparkSession, input_pattern: str) -> DataFrame:
     """One ``(loan_id, total_lenders)`` row per data line of the lender-list files."""
     raw = read_text(spark, input_pattern)
-    return count_lender_scan(tag_splits(raw, [strip_final_cr(F.col("value")).alias("line")]))
+    return count_lender_scan(tag_splits(raw, [strip_final_cr(F.make_valid_utf8("value")).alias("line")]))
 
 
 def lender_count_lines(counts: DataFrame) -> DataFrame:

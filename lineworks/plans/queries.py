@@ -9,15 +9,15 @@ reaches the Parquet scan.
 
 from __future__ import annotations
 
-import csv
 import math
-import re
 from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lineworks.functions.csv import csv_fields
+from lineworks.functions.numbers import is_number
 from lineworks.functions.text import format_lender_line, format_loan_line
 from lineworks.operators import lists, parse, summaries
 from lineworks.operators.conform import conform_to_schema as conform
@@ -25,6 +25,7 @@ from lineworks.operators.joins import loans_with_lender_totals as join_lender_to
 from lineworks.operators.joins import loans_without_lender_list as join_loans_without_lists
 from lineworks.operators import rows as user_rows
 from lineworks.operators.rows import compose
+from lineworks.schema import LOAN_LAYOUT
 from lineworks.sinks.tables import ensure_database, qualified
 from lineworks.sources.tables import all_lines, data_lines
 
@@ -206,30 +207,24 @@ def conform_to_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # User functions ------------------------------------------------------------------
 
-# The number rule of the loan records, for Python code.
-_NUMBER = re.compile(r"(?i)^ *[+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:e[+-]?[0-9]+)?|inf(?:inity)?|nan) *$")
-
-
-def parse_loan_record(row: dict[str, Any]) -> Iterator[tuple[str, float, float, str]]:
-    """Python record parser: yields the record of a well-formed loan line, else nothing.
-
-    Uses the standard ``csv`` module, so it is an independent statement of the same
-    rule as the column expressions of ``lineworks.operators.parse``.
-    """
-    line = row["line"]
-    fields = next(csv.reader([line]), []) if line else []
-    if len(fields) >= 8 and _NUMBER.match(fields[5]) and _NUMBER.match(fields[6]):
-        yield fields[0], float(fields[5].strip()), float(fields[6].strip()), fields[7]
+def record_problems(row: dict[str, Any]) -> Iterator[tuple[str, int, str, str | None]]:
+    """Everything that is wrong with the fields of a rejected loan line, one row for each."""
+    where, fields = (row["file"], row["line_no"]), row["fields"] or []
+    if len(fields) < LOAN_LAYOUT.min_fields:
+        yield *where, "fields missing", str(LOAN_LAYOUT.min_fields - len(fields))
+    for name, is_number, value in (("funded_amount", row["funded_ok"], fields[5:6]), ("loan_amount", row["loan_ok"], fields[6:7])):
+        if value and not is_number:
+            yield *where, f"{name} is not a number", value[0][:40]
 
 
 def flat_map_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Well-formed loans found by a Python per-row parser run through ``flat_map_rows``."""
-    lines = loan_data_lines(spark, tables_dir).select("line")
-    return user_rows.flat_map_rows(
-        lines,
-        parse_loan_record,
-        "loan_id string, funded_amount double, loan_amount double, status string",
-    )
+    """Each problem of each rejected loan line: none, one or several rows for a line."""
+    lines = loan_data_lines(spark, tables_dir).select("file", "line_no", csv_fields(F.col("line")).alias("fields"))
+    checked = lines.withColumns({
+        "funded_ok": is_number(F.get("fields", F.lit(5))),
+        "loan_ok": is_number(F.get("fields", F.lit(6))),
+    })
+    return user_rows.flat_map_rows(checked, record_problems, "file string, line_no long, problem string, detail string")
 
 
 def python_plain_decimal(x: float | None) -> str | None:

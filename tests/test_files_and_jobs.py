@@ -8,7 +8,7 @@ from pathlib import Path
 
 import pytest
 
-from conftest import write_file
+from line_helpers import write_file
 from lineworks.operators.conform import MissingColumnError, conform_to_schema
 from lineworks.plans import jobs
 from lineworks.sinks.tables import append_to_table

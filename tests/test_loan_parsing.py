@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from conftest import lines_df
+from line_helpers import lines_df
 from lineworks.functions.csv import csv_fields
 from lineworks.operators import parse
 from lineworks.schema import RecordLayout
@@ -135,7 +135,7 @@ def test_other_layout(spark):
 
 
 def test_quarantine_keeps_whole_lines(spark):
-    from conftest import line_table
+    from line_helpers import line_table
 
     long_line = "7,Gi,en," + "word " * 2000 + ",x,10,abc,funded"
     lines = line_table(spark, {"a.csv": ["header", long_line, "1,A,en,d,x,1,2,ok"]})

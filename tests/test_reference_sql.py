@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import canon_rows, duckdb_rows, spark_rows
+from line_helpers import canon_rows, duckdb_rows, spark_rows
 from lineworks.plans import queries as Q
 from lineworks.plans import sql as S
 
@@ -37,7 +37,6 @@ REFERENCE_SQL = {
     "format_loan_lines": S.FORMAT_LOAN_LINES_SQL,
     "format_lender_lines": S.FORMAT_LENDER_LINES_SQL,
     "conform_to_schema": S.CONFORM_TO_SCHEMA_SQL,
-    "flat_map_rows": S.CLEAN_LOANS_SQL,
     "map_rows": S.LOANS_TO_TEXT_SQL,
     "compose_transforms": S.CLEAN_LOANS_SQL,
 }

@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from conftest import line_table
+from line_helpers import line_table
 from lineworks.functions.text import format_lender_line, format_loan_line, plain_decimal
 from lineworks.operators import summaries
 from lineworks.operators.merge import latest_per_id, merge_latest

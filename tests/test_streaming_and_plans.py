@@ -6,9 +6,15 @@ import tempfile
 from collections import Counter
 from pathlib import Path
 
-from conftest import lines_df, write_file
+import pytest
+from line_helpers import line_table, lines_df, write_file
+from pyspark.sql import functions as F
+
+from lineworks.functions.lists import trimmed_key
+from lineworks.functions.numbers import to_double
 from lineworks.operators import lists, parse
 from lineworks.operators.rows import compose, flat_map_rows, map_rows
+from lineworks.plans import jobs
 from lineworks.plans import queries as Q
 from lineworks.sinks.tables import append_to_table
 from lineworks.streaming import stream_lender_counts_to_table, stream_loans_to_table
@@ -60,12 +66,52 @@ def test_stream_lender_counts(spark, scratch):
     assert got == Counter([("1", 2), ("2", 1), ("3", 1)])
 
 
-def test_flat_map_rows_matches_column_parser(spark):
-    lines = ["1,a,en,d,x,1,2,funded", "2,a,en,d,x,1,n/a,funded", '3,"q, r",en,d,x,1e2, 5 ,s', "", "4,a"]
-    df = lines_df(spark, lines)
-    by_python = flat_map_rows(df, Q.parse_loan_record, "loan_id string, funded_amount double, loan_amount double, status string")
-    by_columns = parse.clean_loans(df)
-    assert Counter(tuple(r) for r in by_python.collect()) == Counter(tuple(r) for r in by_columns.collect())
+def test_flat_map_rows_lists_every_problem_of_a_line(spark, tmp_path):
+    good, bare_cr = "1,a,en,d,x,1,2,funded", "5,a\rb,en,d,x,1,?,funded"
+    lines = ["header", good, "2,a,en,d,x,one,2 pounds,funded", f'3,{"long " * 40_000},en,d,x,1,2,funded', "4,a", bare_cr]
+    line_table(spark, {"loans/f.csv": lines}).write.parquet(str(tmp_path / "loan_lines.parquet"))
+    got = sorted(tuple(r)[1:] for r in Q.flat_map_rows(spark, str(tmp_path)).collect())
+    assert got == [
+        (3, "funded_amount is not a number", "one"),
+        (3, "loan_amount is not a number", "2 pounds"),
+        (5, "fields missing", "6"),
+        (6, "loan_amount is not a number", "?"),
+    ]
+
+
+def test_flat_map_rows_yields_output_in_bounded_chunks(spark):
+    out = flat_map_rows(lines_df(spark, ["x"]), lambda row: ((i,) for i in range(25_001)), "n int")
+    assert out.agg({"n": "sum"}).first()[0] == 25_000 * 25_001 // 2
+
+
+@pytest.mark.parametrize("end", ["\r", "\u0085", "\u2028"])
+def test_numbers_end_at_the_end(spark, end):
+    df = spark.createDataFrame([(f"25{end}",), ("25 ",)], "t string").select(to_double(F.col("t")).alias("n"))
+    assert [r.n for r in df.collect()] == [None, 25.0]
+
+
+def test_padded_ids_are_one_loan(spark):
+    rows = lines_df(spark, ["7,[a, b]", "\t7 ,[c]"]).select(trimmed_key(F.col("line")).alias("k"))
+    assert {r.k for r in rows.collect()} == {"7"}
+
+
+def test_two_stream_loads_share_a_table(spark, tmp_path):
+    db = f"shared_{tmp_path.name.replace('-', '_')}"
+    for name in ("one", "two"):
+        write_file(tmp_path / name / "f.csv", ["id,lenders", f"{name},[a, b]"])
+        query = stream_lender_counts_to_table(spark, str(tmp_path / name), f"spark_catalog.{db}", "t", str(tmp_path / f"cp-{name}"), available_now=True)
+        query.awaitTermination()
+        assert spark.read.table(f"{db}.t").where(f"loan_id = '{name}'").count() == 1
+    assert spark.read.table(f"{db}.t").count() == 2
+    spark.sql(f"create table {db}.plain (loan_id string, total_lenders bigint) using parquet")
+    with pytest.raises(ValueError, match="recursiveFileLookup"):
+        stream_lender_counts_to_table(spark, str(tmp_path / "one"), db, "plain", str(tmp_path / "cp-3"), available_now=True)
+
+
+def test_lines_that_are_not_utf8_load_and_count(spark, tmp_path):
+    (tmp_path / "f.csv").write_bytes(b"header\n1,caf\xe9,en,d,x,1,2,funded\n2,caf\xe9,en\n")
+    report = jobs.loans_to_text(spark, str(tmp_path / "f.csv"), str(tmp_path / "out"))
+    assert (report.rows_written, report.num_parse_errors) == (1, 1)
 
 
 def test_flat_map_rows_many_outputs(spark):
