@@ -7,9 +7,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from lineworks.llm.staging import staged
 from lineworks.llm.words import Spans, chunks, words_of
@@ -41,12 +42,43 @@ def _by_text(lists: pa.Array, texts: pa.Array, first: np.ndarray) -> tuple[np.nd
     return of[own], start[own] + first[of[own]], windows[own]
 
 
+def id_ranks(ids: pa.Array) -> np.ndarray:
+    """The place of each id in their order; equal ids share one."""
+    return pc.rank(ids, sort_keys="ascending", tiebreaker="dense").to_numpy().astype(np.int64)
+
+
+def after_an_equal(keys: np.ndarray, rank: np.ndarray) -> np.ndarray:
+    """For each row: whether one with an equal key has a smaller rank."""
+    _, group = np.unique(keys, return_inverse=True)
+    least = np.full(group.max(initial=-1) + 1, np.iinfo(np.int64).max)
+    np.minimum.at(least, group, rank)
+    return rank > least[group]
+
+
+def between_others(keys: np.ndarray, rank: np.ndarray) -> np.ndarray:
+    """For each row: whether it lies between two of its key, in order of rank, whose ranks differ."""
+    order = np.lexsort((rank, keys))
+    keys, rank = keys[order], rank[order]
+    first = np.flatnonzero(np.diff(keys, prepend=keys[:1] ^ np.uint64(1)))
+    size = np.diff(first, append=len(keys))
+    inside = np.repeat(rank[first] != rank[first + size - 1], size)
+    inside[first] = inside[first + size - 1] = False
+    out = np.empty(len(keys), bool)
+    out[order] = inside
+    return out
+
+
 def _seeds(least: int):
     def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One row for each run of windows that share a seed.
 
         The seed of a window of ``least`` words is its smallest hash of ``SEED_WORDS``
         words (winnowing): equal windows have equal seeds, wherever they are.
+
+        What the texts at hand settle needs no look at others: ``known`` is true for a run
+        that a smaller id has too, and false for one to be compared window by window since
+        its seed has other runs.  These rows lose their seed.  Of a seed that many texts
+        share, each megabyte of text so sends on its smallest and largest id only.
         """
         for batch in batches:
             for part in chunks(batch, "text"):
@@ -65,14 +97,20 @@ def _seeds(least: int):
                 begins = np.flatnonzero(np.r_[True, (seed[1:] != seed[:-1]) | (window[1:] != window[:-1] + 1)])
                 size = np.diff(np.r_[begins, len(window)])
                 start, doc = window[begins], of[window[begins]]
+                key, run = grams[seed[begins]], spans.hashes(start, start + size - 1 + least)
+                rank = id_ranks(part.column("id"))[doc]
+                known = after_an_equal(run, rank)
+                settled, rest = known.copy(), np.flatnonzero(~known)
+                settled[rest] = between_others(key[rest], rank[rest])
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(grams[seed[begins]].view(np.int64)),
-                        pa.array(spans.hashes(start, start + size - 1 + least).view(np.int64)),
+                        pa.array(key.view(np.int64), mask=settled),
+                        pa.array(run.view(np.int64)),
                         part.column("id").take(pa.array(doc)),
                         pa.array(packed(start - words.first[doc], size, text_tags(part.column("text"))[doc])),
+                        pa.array(known, mask=~settled),
                     ],
-                    ["seed", "run", "id", "at"],
+                    ["seed", "run", "id", "at", "known"],
                 )
 
     return seeds
@@ -80,7 +118,7 @@ def _seeds(least: int):
 
 def _windows(least: int):
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A hash of every single window of the listed runs."""
+        """A hash of every single window of the listed runs; null if a smaller id at hand has it too."""
         for batch in batches:
             for part in chunks(batch, "text"):
                 words = words_of(part.column("text"))
@@ -91,8 +129,9 @@ def _windows(least: int):
                 of, start = np.repeat(of, count), np.repeat(start, count) + step
                 hashes = Spans(words.hashes()).hashes(start, start + least)
                 at = packed(start - words.first[of], 1, text_tags(part.column("text"))[of])
+                known = after_an_equal(hashes, id_ranks(part.column("id"))[of])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes.view(np.int64)), part.column("id").take(pa.array(of)), pa.array(at)], ["window", "id", "at"]
+                    [pa.array(hashes.view(np.int64), mask=known), part.column("id").take(pa.array(of)), pa.array(at)], ["window", "id", "at"]
                 )
 
     return windows
@@ -107,19 +146,26 @@ def repeated_runs(docs: DataFrame, least: int) -> DataFrame:
     smallest id of an equal text instead of pairing documents, so a passage that a third of
     the documents have costs a row for each of them, not for each pair.
     """
-    typed = docs.schema["id"]
-    schema = lambda *names: StructType([*[StructField(n, LongType()) for n in names], typed, StructField("at", LongType())])
-    runs = docs.mapInArrow(_seeds(least), schema("seed", "run")).where("id is not null").repartition("seed")
+    docs = docs.where("id is not null")
+    place = [docs.schema["id"], StructField("at", LongType())]
+    runs = docs.mapInArrow(
+        _seeds(least), StructType([StructField("seed", LongType()), StructField("run", LongType()), *place, StructField("known", BooleanType())])
+    )
+    spread = F.xxhash64("id", "at")  # rows that are settled go anywhere
+    runs = runs.withColumn("seed", F.coalesce("seed", spread)).repartition("seed")
     same_run, same_seed = Window.partitionBy("seed", "run"), Window.partitionBy("seed")
     met = (
-        runs.withColumn("known", F.col("id") > F.min("id").over(same_run))
+        runs.withColumn("settled", F.col("known").isNotNull())
+        .withColumn("known", F.coalesce("known", F.col("id") > F.min("id").over(same_run)))
         .withColumn("shared", F.min("id").over(same_seed) < F.max("id").over(same_seed))
         .withColumn("varied", F.min("run").over(same_seed) < F.max("run").over(same_seed))
     )
-    met = staged(met.where("shared and (known or varied)").select("id", "at", "known"))
+    met = staged(met.where("settled or shared and (known or varied)").select("id", "at", "known"))
     ends = met.where("not known").groupBy("id").agg(F.collect_list("at").alias("runs"))
-    windows = docs.join(ends, "id").select("id", "text", "runs").mapInArrow(_windows(least), schema("window"))
-    extended = windows.withColumn("known", F.col("id") > F.min("id").over(Window.partitionBy("window")))
+    windows = docs.join(ends, "id").select("id", "text", "runs").mapInArrow(_windows(least), StructType([StructField("window", LongType()), *place]))
+    settled = F.col("window").isNull()
+    same_window = Window.partitionBy(F.coalesce("window", spread))
+    extended = windows.withColumn("known", settled | (F.col("id") > F.min("id").over(same_window)))
     return met.where("known").select("id", "at").unionByName(extended.where("known").select("id", "at"))
 
 
