@@ -6,6 +6,8 @@ or one loan id holding a large share of the rows) is pre-summed inside each task
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -126,3 +128,28 @@ def status_history(loans: DataFrame) -> DataFrame:
         F.col("last.file").alias("last_file"),
         F.col("last.line_no").alias("last_line_no"),
     )
+
+
+def feed_gaps(feeds: dict[str, DataFrame]) -> DataFrame:
+    """Per feed (name and line table): the unbroken runs of UTC days on which it brought no data.
+
+    Every feed should bring a data line, which is any but a file's first, on each day from
+    the first to the last arrival in all of them.  Lines are reduced to days inside each
+    task, and a gap is what lies between two days with data, so no calendar is built.
+    """
+    day = utc_day(F.col("landed_at")).alias("day")
+    lines = [df.select(F.lit(name).alias("feed"), day, (F.col("line_no") != 1).alias("data")) for name, df in feeds.items()]
+    days = reduce(DataFrame.unionByName, lines).where("day is not null").groupBy("feed", "day").agg(F.max("data").alias("data"))
+    whole = days.agg(F.min("day").alias("from"), F.max("day").alias("to")).where("`from` is not null")
+    names = F.array(*[F.lit(name) for name in feeds])
+    ends = F.explode(F.array(F.date_sub("from", 1), F.date_add("to", 1)))
+    edges = whole.select("*", F.explode(names).alias("feed")).select("feed", ends.alias("day"))
+    following = F.lead("day").over(Window.partitionBy("feed").orderBy("day"))
+    between = days.where("data").select("feed", "day").unionByName(edges).withColumn("next", following)
+    gaps = between.where(F.datediff("next", "day") > 1)
+    return gaps.select(
+        "feed",
+        F.date_add("day", 1).alias("first_day"),
+        F.date_sub("next", 1).alias("last_day"),
+        (F.datediff("next", "day") - 1).cast("long").alias("days"),
+    )

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from lineworks.functions.text import format_lender_line, format_loan_line
 from lineworks.functions.lists import list_key, member_count
-from lineworks.operators.merge import merge_latest
+from lineworks.operators.merge import latest_per_id, replace_ids
 from lineworks.operators.parse import (
     OK,
     PREVIEW_LENGTH,
@@ -32,6 +32,7 @@ from lineworks.operators.parse import (
 )
 from lineworks.schema import LENDER_COUNT_TABLE_SCHEMA, LOAN_LAYOUT, LOAN_TABLE_SCHEMA, RecordLayout
 from lineworks.sinks.tables import append_to_table, qualified, replace_table_rows
+from lineworks.session import ensure_checkpoint_dir
 from lineworks.sinks.text import write_text
 from lineworks.sources.files import drop_first_line_of_files, read_text, tag_splits
 from lineworks.sources.tables import data_lines, strip_final_cr
@@ -163,10 +164,12 @@ def merge_loans_into_table(
     """Upsert the well-formed loans of a line table into a loan table, in place.
 
     Each loan id among the new records gets its latest exported values (by arrival,
-    then file, then line); rows of other ids stay as they are.
+    then file, then line); rows of other ids stay as they are.  The latest values are
+    worked out once and kept in the shared checkpoint folder for both of their uses.
     """
+    ensure_checkpoint_dir(spark)
     table = qualified(dataset, table_name)
     new_rows = clean_loans_with_source(data_lines(loan_lines), layout)
-    merged = merge_latest(new_rows, spark.read.table(table))
-    replace_table_rows(merged, table)
+    old_rows = spark.read.table(table)
+    replace_table_rows(replace_ids(latest_per_id(new_rows).checkpoint(), old_rows), old_rows, table)
     return table

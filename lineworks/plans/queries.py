@@ -9,6 +9,7 @@ reaches the Parquet scan.
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterator
 from typing import Any
@@ -20,6 +21,7 @@ from lineworks.functions.csv import csv_fields
 from lineworks.functions.numbers import is_number
 from lineworks.functions.text import format_lender_line, format_loan_line
 from lineworks.operators import lists, parse, summaries
+from lineworks.operators import merge
 from lineworks.operators.conform import conform_to_schema as conform
 from lineworks.operators.joins import loans_with_lender_totals as join_lender_totals
 from lineworks.operators.joins import loans_without_lender_list as join_loans_without_lists
@@ -30,6 +32,9 @@ from lineworks.sinks.tables import ensure_database, qualified
 from lineworks.sources.tables import all_lines, data_lines
 
 
+log = logging.getLogger("lineworks.alerts")
+
+
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
@@ -179,6 +184,22 @@ def lender_loan_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lists.lender_loan_reach(lender_data_lines(spark, tables_dir))
 
 
+# Both feeds and the warehouse ----------------------------------------------------
+
+
+def export_feed_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days on which the loan or the lender export brought no data; each gap is logged as an alert."""
+    gaps = summaries.feed_gaps({"loans": table(spark, tables_dir, "loan_lines"), "lenders": table(spark, tables_dir, "lender_lines")})
+    for gap in gaps.toLocalIterator():
+        log.warning("no data from feed %s from %s to %s (%d days)", *gap)
+    return gaps
+
+
+def reconcile_loan_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loans that the warehouse table lacks, has with other values than last exported, or has alone."""
+    return merge.reconcile(clean_loans_with_source(spark, tables_dir), table(spark, tables_dir, "loan_table"))
+
+
 # Warehouse tables ----------------------------------------------------------------
 
 

@@ -177,6 +177,31 @@ LOANS_MERGE_LATEST_SQL = (
     "WHERE loan_id NOT IN (SELECT loan_id FROM new)"
 )
 
+RECONCILE_LOAN_TABLE_SQL = (
+    f"WITH new AS ({CLEAN_LOANS_WITH_SOURCE_SQL}), "
+    "latest AS (SELECT * FROM new QUALIFY row_number() OVER (PARTITION BY loan_id "
+    "ORDER BY landed_at DESC, file DESC, line_no DESC) = 1), "
+    "counted AS (SELECT coalesce(t.loan_id, l.loan_id) AS loan_id, l.loan_id IS NOT NULL AS exported, "
+    "count(t.here)::BIGINT AS table_rows, "
+    "count(t.here) FILTER (l.loan_id IS NOT NULL AND t.funded_amount IS NOT DISTINCT FROM l.funded_amount "
+    "AND t.loan_amount IS NOT DISTINCT FROM l.loan_amount AND t.status IS NOT DISTINCT FROM l.status)::BIGINT AS agreeing_rows, "
+    "any_value(l.funded_amount) AS funded_amount, any_value(l.loan_amount) AS loan_amount, any_value(l.status) AS status "
+    "FROM (SELECT *, 1 AS here FROM loan_table) t FULL JOIN latest l ON t.loan_id = l.loan_id GROUP BY 1, 2) "
+    "SELECT loan_id, CASE WHEN NOT exported THEN 'unknown' WHEN table_rows = 0 THEN 'missing' "
+    "WHEN agreeing_rows = 0 THEN 'outdated' ELSE 'mixed' END AS finding, table_rows, agreeing_rows, "
+    "funded_amount, loan_amount, status FROM counted WHERE NOT exported OR table_rows = 0 OR agreeing_rows < table_rows"
+)
+
+EXPORT_FEED_GAPS_SQL = (
+    "WITH lines AS (SELECT 'loans' AS feed, CAST(timezone('UTC', landed_at) AS DATE) AS day, line_no FROM loan_lines "
+    "UNION ALL SELECT 'lenders', CAST(timezone('UTC', landed_at) AS DATE), line_no FROM lender_lines), "
+    "calendar AS (SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM lines), "
+    "empty AS (SELECT feed, day FROM (VALUES ('loans'), ('lenders')) f(feed), calendar "
+    "EXCEPT SELECT feed, day FROM lines WHERE line_no <> 1), "
+    "runs AS (SELECT feed, day, day - CAST(row_number() OVER (PARTITION BY feed ORDER BY day) AS INTEGER) AS run FROM empty) "
+    "SELECT feed, min(day) AS first_day, max(day) AS last_day, count(*)::BIGINT AS days FROM runs GROUP BY feed, run"
+)
+
 LOANS_TO_TABLE_SQL = (
     f"SELECT loan_id, funded_amount, loan_amount, status FROM loan_table UNION ALL "
     f"SELECT loan_id, funded_amount, loan_amount, status FROM ({CLEAN_LOANS_SQL})"

@@ -39,6 +39,8 @@ REFERENCE_SQL = {
     "conform_to_schema": S.CONFORM_TO_SCHEMA_SQL,
     "map_rows": S.LOANS_TO_TEXT_SQL,
     "compose_transforms": S.CLEAN_LOANS_SQL,
+    "export_feed_gaps": S.EXPORT_FEED_GAPS_SQL,
+    "reconcile_loan_table": S.RECONCILE_LOAN_TABLE_SQL,
 }
 
 

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from line_helpers import line_table
 from lineworks.functions.text import format_lender_line, format_loan_line, plain_decimal
 from lineworks.operators import summaries
-from lineworks.operators.merge import latest_per_id, merge_latest
+from lineworks.operators.merge import latest_per_id, reconcile, replace_ids
 from lineworks.plans.queries import python_plain_decimal
 from lineworks.sources.tables import data_lines
 
@@ -64,10 +64,40 @@ def test_latest_per_id_and_merge(spark):
         [("1", 0.0, 5.0, "fundraising"), ("1", 0.0, 5.0, "fundraising"), ("7", 1.0, 1.0, "funded"), ("7", 1.0, 1.0, "funded")],
         LOAN_SCHEMA,
     )
-    got = Counter(tuple(r) for r in merge_latest(new_rows, old).collect())
+    got = Counter(tuple(r) for r in replace_ids(latest_per_id(new_rows), old).collect())
     assert got == Counter({("1", 5.0, 5.0, "funded"): 1, ("2", 0.0, 9.0, "expired"): 1, ("7", 1.0, 1.0, "funded"): 2})
 
 
+def test_reconcile_names_each_difference(spark):
+    nan, at = float("nan"), datetime(2025, 3, 1)
+    new = [("same", nan, 0.0, "s"), ("gone", 1.0, 1.0, "s"), ("old", 1.0, 1.0, "s"), ("some", 1.0, 1.0, "s")]
+    new_rows = spark.createDataFrame(
+        [(*r, "f", i + 2, at) for i, r in enumerate(new)], LOAN_SCHEMA + ", file string, line_no bigint, landed_at timestamp"
+    )
+    held = [("same", nan, -0.0, "s"), ("same", nan, 0.0, "s"), ("old", 1.0, 1.0, "S"), ("some", 1.0, 1.0, "s"),
+            ("some", 1.0, 1.0, "s"), ("some", 2.0, 1.0, "s"), ("alone", 1.0, 1.0, "s"), (None, 1.0, None, "s")]
+    got = {r.loan_id: tuple(r)[1:] for r in reconcile(new_rows, spark.createDataFrame(held, LOAN_SCHEMA)).collect()}
+    assert got == {
+        "gone": ("missing", 0, 0, 1.0, 1.0, "s"),
+        "old": ("outdated", 1, 0, 1.0, 1.0, "s"),
+        "some": ("mixed", 3, 2, 1.0, 1.0, "s"),
+        "alone": ("unknown", 1, 0, None, None, None),
+        None: ("unknown", 1, 0, None, None, None),
+    }
+
+
+def test_feed_gaps_at_the_ends_and_between(spark):
+    from datetime import date
+
+    schema = "line_no bigint, landed_at timestamp"
+    one = spark.createDataFrame([(1, datetime(2025, 3, 1, 12)), (2, datetime(2025, 3, 3, 12)), (2, datetime(2025, 3, 6, 12))], schema)
+    two = spark.createDataFrame([(2, datetime(2025, 3, d, 12)) for d in range(1, 7)], schema)
+    none = spark.createDataFrame([], schema)
+    got = {(r.feed, r.first_day.day, r.last_day.day, r.days) for r in summaries.feed_gaps({"a": one, "b": two, "c": none}).collect()}
+    assert got == {("a", 1, 2, 2), ("a", 4, 5, 2), ("c", 1, 6, 6)}
+    assert summaries.feed_gaps({"c": none}).count() == 0
+
+
 def test_report_lines(spark):
     rows = spark.createDataFrame(
         [("1", 300.0, 500.0, "fundraising"), ("016", float("nan"), float("inf"), ""), ("x", 1e7, -2.5e-7, "s")],

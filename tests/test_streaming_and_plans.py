@@ -16,7 +16,7 @@ from lineworks.operators import lists, parse
 from lineworks.operators.rows import compose, flat_map_rows, map_rows
 from lineworks.plans import jobs
 from lineworks.plans import queries as Q
-from lineworks.sinks.tables import append_to_table
+from lineworks.sinks.tables import append_to_table, replace_table_rows, table_location
 from lineworks.streaming import stream_lender_counts_to_table, stream_loans_to_table
 
 HEADER = "loan_id,loan_name,original_language,description,description_translated,funded_amount,loan_amount,status"
@@ -108,6 +108,41 @@ def test_two_stream_loads_share_a_table(spark, tmp_path):
         stream_lender_counts_to_table(spark, str(tmp_path / "one"), db, "plain", str(tmp_path / "cp-3"), available_now=True)
 
 
+def test_a_batch_that_is_merged_and_then_repeated_counts_once(spark, tmp_path):
+    db = f"merged_{tmp_path.name.replace('-', '_')}"
+
+    def load():
+        stream_loans_to_table(spark, f"{tmp_path}/in", db, "loans", f"{tmp_path}/checkpoint", available_now=True).awaitTermination()
+        return sorted(tuple(r) for r in spark.read.table(f"{db}.loans").collect())
+
+    write_file(tmp_path / "in" / "a.csv", [HEADER, "1,a,en,d,x,1,2,funded", "2,a,en,d,x,3,4,funded"])
+    assert len(load()) == 2
+    new = line_table(spark, {"loans/f.csv": [HEADER, "2,a,en,d,x,5,6,expired"]})
+    jobs.merge_loans_into_table(spark, new, db, "loans")
+    (tmp_path / "checkpoint" / "commits" / "0").unlink()  # as if the load had stopped before it noted the batch
+    (tmp_path / "checkpoint" / "commits" / ".0.crc").unlink(missing_ok=True)
+    merged = [("1", 1.0, 2.0, "funded"), ("2", 5.0, 6.0, "expired")]
+    assert load() == merged
+    write_file(tmp_path / "in" / "b.csv", [HEADER, "3,a,en,d,x,7,8,funded"])
+    assert load() == [*merged, ("3", 7.0, 8.0, "funded")]
+
+
+def test_a_failed_rewrite_leaves_the_table_as_it_was(spark, tmp_path):
+    rows = spark.createDataFrame([("1", 1.0)], "loan_id string, loan_amount double")
+    name = append_to_table(rows, None, f"kept_{tmp_path.name.replace('-', '_')}", dict(rows.dtypes), f"{tmp_path}/t")
+    old = spark.read.table(name)
+    with pytest.raises(Exception, match="stopped here"):
+        replace_table_rows(old.withColumn("loan_amount", F.raise_error(F.lit("stopped here")).cast("double")), old, name)
+    assert spark.read.table(name).count() == 1
+    replace_table_rows(old.withColumn("loan_amount", F.lit(2)), old, name)
+    assert [tuple(r) for r in spark.read.table(name).collect()] == [("1", 2.0)]
+    old = spark.read.table(name)
+    rows.write.parquet(f"{table_location(spark, name)}/from-another-job")
+    with pytest.raises(RuntimeError, match="other files"):
+        replace_table_rows(old, old, name)
+    assert spark.read.table(name).count() == 2
+
+
 def test_lines_that_are_not_utf8_load_and_count(spark, tmp_path):
     (tmp_path / "f.csv").write_bytes(b"header\n1,caf\xe9,en,d,x,1,2,funded\n2,caf\xe9,en\n")
     report = jobs.loans_to_text(spark, str(tmp_path / "f.csv"), str(tmp_path / "out"))
