@@ -13,27 +13,36 @@ from lineworks.llm.staging import staged
 from lineworks.llm.substrings import remove_repeated_passages
 
 
+#: Name of the operators' results while a stage works: no column of the documents has it.
+FOUND = "__found"
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that pass the quality rules."""
-    return judge_quality(docs).where("quality.kept").select(docs.columns)
+    return judge_quality(docs, result_col=FOUND).where(F.col(FOUND)["kept"]).drop(FOUND)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies; null ids stay."""
-    surplus = near_copies(docs).where("doc_id != component_id").select("doc_id").distinct()
+    """The document with the smallest id of each group of near copies; null ids stay.
+
+    Where texts share an id, the id goes only if all of them are copies of others.
+    """
+    led = F.col("doc_id") == F.col("component_id")
+    surplus = near_copies(docs).groupBy("doc_id").agg(F.max(led).alias("led")).where("not led").select("doc_id")
     return docs.join(surplus, "doc_id", "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents without passages of earlier ones; those of which nothing is left go."""
-    cut = remove_repeated_passages(docs).where("repeats.n_removed = 0 or repeats.n_removed < repeats.n_words")
-    changed = {"text": F.col("repeats.kept_text"), "n_chars": F.length("repeats.kept_text").cast("long")}
+    found = F.col(FOUND)
+    cut = remove_repeated_passages(docs, result_col=FOUND).where((found["n_removed"] == 0) | (found["n_removed"] < found["n_words"]))
+    changed = {"text": found["kept_text"], "n_chars": F.length(found["kept_text"]).cast("long")}
     return cut.select(*[changed.get(c, F.col(c)).alias(c) for c in docs.columns])
 
 
 def repeat_to_source_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the mix of the sources takes it."""
-    return repeated(mix_sources(docs))
+    return repeated(mix_sources(docs, result_col=FOUND), FOUND)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -61,8 +61,9 @@ def mix_sources(
     share: float = 1.5,
     most: float = 2.0,
     seed: int = 17,
+    result_col: str = "mix",
 ) -> DataFrame:
-    """``docs`` with a struct ``mix``: size, source_size, target and copies.
+    """``docs`` with a struct ``result_col``: size, source_size, target and copies.
 
     A source's repetition rate is its target over its size.  Each document is taken
     floor(rate) times, plus once more if the hash of its id and the seed falls below the
@@ -72,7 +73,8 @@ def mix_sources(
 
     Null and blank texts have size 0 and follow their source's rate.  A source without
     words has rate 0.  The null source is a source.  Rows with equal ids share one draw.
-    An empty table gives an empty result.  Other columns pass through unchanged.
+    An empty table gives an empty result.  Other columns pass through unchanged, but one
+    named ``result_col`` is replaced.
     """
     sizes = docs.select(F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"))
     targets = source_targets(sizes, weights, share, most).select(
@@ -86,7 +88,7 @@ def mix_sources(
     draw = F.pmod(F.xxhash64(F.lit(seed), F.col(id_col)), F.lit(1 << 40)) / F.lit(float(1 << 40))
     copies = F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")
     return joined.withColumn(
-        "mix",
+        result_col,
         F.struct(
             word_count(F.col(text_col)).alias("size"),
             F.col("__of_source.source_size").alias("source_size"),
@@ -96,9 +98,9 @@ def mix_sources(
     ).drop("__of_source")
 
 
-def repeated(mixed: DataFrame) -> DataFrame:
+def repeated(mixed: DataFrame, result_col: str = "mix") -> DataFrame:
     """The mix itself: every document of :func:`mix_sources` as many times as it is taken."""
-    columns = [c for c in mixed.columns if c != "mix"]
-    copies = F.col("mix.copies").cast("int")
+    columns = [c for c in mixed.columns if c != result_col]
+    copies = F.col(result_col)["copies"].cast("int")
     once_each = F.when(copies > 0, F.array_repeat(F.lit(True), copies))
     return mixed.select(*columns, F.explode(once_each).alias("__copy")).drop("__copy")

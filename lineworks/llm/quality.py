@@ -135,8 +135,9 @@ def judge_quality(
     most_covered: float = 0.2,
     most_longest: int = 100,
     repeat_words: int = 5,
+    result_col: str = "quality",
 ) -> DataFrame:
-    """``docs`` with a struct ``quality``: the text's statistics, base_failed and kept.
+    """``docs`` with a struct ``result_col``: the text's statistics, base_failed and kept.
 
     Passages of ``repeat_words`` words or more that occur twice or more in a text are
     repeats.  A text fails the base rules with fewer than ``least_words`` words or more
@@ -145,13 +146,14 @@ def judge_quality(
 
     Null, empty and blank texts have no words, so they fail.  Each text is judged alone and
     whole: equal rows get equal results, and nothing is shuffled.  Other columns pass
-    through unchanged; an empty table gives an empty result.
+    through unchanged, but one named ``result_col`` is replaced; an empty table gives an
+    empty result.
     """
     s = F.col("__statistics")
     failed = (s.n_words < least_words) | (s.n_repeat_words > most_repeated * s.n_words)
     kept = ~failed & (s.n_repeat_words <= most_covered * s.n_words) & (s.longest_repeat <= most_longest)
     return (
         docs.withColumn("__statistics", text_statistics(F.col(text_col), repeat_words))
-        .withColumn("quality", F.struct(*[s[name].alias(name) for name in FIELDS], failed.alias("base_failed"), kept.alias("kept")))
+        .withColumn(result_col, F.struct(*[s[name].alias(name) for name in FIELDS], failed.alias("base_failed"), kept.alias("kept")))
         .drop("__statistics")
     )

@@ -200,9 +200,9 @@ def cut_texts(texts: pa.Array, runs: pa.Array, least: int) -> pa.Array:
 
 
 def remove_repeated_passages(
-    docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", least: int = 13
+    docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", least: int = 13, result_col: str = "repeats"
 ) -> DataFrame:
-    """``docs`` with a struct ``repeats``: kept_text, n_words, n_removed and passages.
+    """``docs`` with a struct ``result_col``: kept_text, n_words, n_removed and passages.
 
     A word is removed if ``least`` (6 to 20) consecutive words around it are also in a
     document with a smaller id; comparisons are exact up to 64-bit hashes and made on the
@@ -213,7 +213,8 @@ def remove_repeated_passages(
     A null text has no words and stays null; short and blank texts stay as they are.  Rows
     with a null id are left alone and remove nothing.  Rows with equal ids count as one
     document, so they keep what only they share, but each is cut by itself.  Other columns
-    pass through; an empty table gives an empty result.
+    pass through, but one named ``result_col`` is replaced; an empty table gives an empty
+    result.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     runs = repeated_runs(texts, least).groupBy("id").agg(F.collect_list("at").alias("__runs")).withColumnRenamed("id", "__id")
@@ -225,4 +226,4 @@ def remove_repeated_passages(
         return pa.concat_arrays(parts)
 
     joined = docs.join(runs, F.col(id_col) == F.col("__id"), "left")
-    return joined.withColumn("repeats", cut.asNondeterministic()(F.col(text_col), F.col("__runs"))).drop("__id", "__runs")
+    return joined.withColumn(result_col, cut.asNondeterministic()(F.col(text_col), F.col("__runs"))).drop("__id", "__runs")
