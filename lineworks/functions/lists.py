@@ -39,11 +39,6 @@ def member_count(line: Column) -> Column:
     return (F.length(line) - F.length(F.replace(line, F.lit(","), F.lit("")))).cast("long")
 
 
-def clean_piece(piece: Column) -> Column:
-    """A piece without spaces, tabs, brackets and double quotes at either end."""
-    return F.btrim(piece, F.lit(PIECE_TRIM_CHARS))
-
-
 def _regex_class(chars: str) -> str:
     return "".join("\\" + c if c in "[]\\^-" else c for c in chars)
 
@@ -64,7 +59,7 @@ def _after_key(line: Column) -> Column:
 def clean_members(line: Column) -> Column:
     """Cleaned, non-empty pieces after the first, in order, repeats kept.
 
-    Equal to trimming every piece with ``clean_piece`` and dropping empty ones, but
+    Equal to trimming ``PIECE_TRIM_CHARS`` off every piece and dropping empty ones, but
     done by one regular-expression scan, which stays inside generated code (array
     lambdas are evaluated row by row outside it).
     """

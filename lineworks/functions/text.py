@@ -22,11 +22,6 @@ from pyspark.sql import functions as F
 # sign, integer digits, fraction digits, exponent of a rendered double
 _DOUBLE_TEXT = r"^(-?)([0-9]+)(?:\.([0-9]*))?(?:[eE]([+-]?[0-9]+))?$"
 
-# Loan report template; the labels are kept as the reports have always printed them.
-LOAN_LINE_TEMPLATE = "loan: {loan_id}, amount: {funded_amount}, funded: {loan_amount}, status: {status}"
-# Lender-count report template; one space and no comma between the two parts.
-LENDER_LINE_TEMPLATE = "loan_id: {loan_id} total_lenders: {total_lenders}"
-
 
 def _significant_digits(text: Column) -> Column:
     mantissa = F.regexp_replace(F.regexp_replace(text, r"[eE].*$", ""), r"[-.]", "")

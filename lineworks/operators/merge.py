@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
@@ -11,29 +12,29 @@ from pyspark.sql import functions as F
 LOAN_VALUE_COLUMNS = ("funded_amount", "loan_amount", "status")
 
 
-def latest_per_id(new_rows: DataFrame) -> DataFrame:
-    """One row per exact ``loan_id``: the one with the latest (landed_at, file, line_no).
+def latest_per_id(new_rows: DataFrame, columns: Sequence[str] = LOAN_VALUE_COLUMNS) -> DataFrame:
+    """``columns`` of one row per exact ``loan_id``: the one with the latest (landed_at, file, line_no).
 
     A ``max`` over a struct that leads with the ordering fields is an ordinary
     aggregate with a partial step, so an id exported many times is reduced inside
     each task instead of gathering all its rows in one place (as a window would).
     """
     order_then_values = F.struct(
-        "landed_at", "file", "line_no", *[F.col(c) for c in LOAN_VALUE_COLUMNS]
+        "landed_at", "file", "line_no", *columns
     )
     latest = new_rows.groupBy("loan_id").agg(F.max(order_then_values).alias("__latest"))
-    return latest.select("loan_id", *[F.col(f"__latest.{c}").alias(c) for c in LOAN_VALUE_COLUMNS])
+    return latest.select("loan_id", *[F.col(f"__latest.{c}").alias(c) for c in columns])
 
 
 def replace_ids(latest: DataFrame, table_rows: DataFrame) -> DataFrame:
     """All rows of ``latest``, plus every table row whose ``loan_id`` is not among them.
 
     Old rows of a new id are replaced whatever their values; other old rows stay, repeats
-    included.  ``latest`` is used twice, so store it first if it takes work.
+    included.  Further columns of the table are null in new rows.  ``latest`` is used twice,
+    so store it first if it takes work.
     """
     kept_old = table_rows.join(latest.select("loan_id"), on="loan_id", how="left_anti")
-    columns = ["loan_id", *LOAN_VALUE_COLUMNS]
-    return latest.select(*columns).unionByName(kept_old.select(*columns))
+    return latest.select("loan_id", *LOAN_VALUE_COLUMNS).unionByName(kept_old, allowMissingColumns=True)
 
 
 def reconcile(new_rows: DataFrame, table_rows: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -50,16 +50,22 @@ def loan_fields_by_position(lines: DataFrame, positions: Sequence[int] = LOAN_LA
     return tokens.select(*keep, *[field_at(t, p).alias(f"c{p}") for p in positions])
 
 
-def validate_records(lines: DataFrame, layout: RecordLayout = LOAN_LAYOUT, keep: Sequence[str] | None = None) -> DataFrame:
+def validate_records(
+    lines: DataFrame,
+    layout: RecordLayout = LOAN_LAYOUT,
+    keep: Sequence[str] | None = None,
+    more: Mapping[str, int] | None = None,
+) -> DataFrame:
     """Parse and check each line once.
 
     Adds ``loan_id``, ``funded_amount``, ``loan_amount``, ``status`` (typed, NULL where
     absent or not a number) and the boolean ``__ok``: at least ``layout.min_fields``
-    fields and both amounts numbers.  Nothing is checked on the id, ranges, status or
+    fields and both amounts numbers.  ``more`` names further fields to add, as text, by
+    their position.  Nothing is checked on the id, ranges, status or
     repeats.  The line is split once, each used field is unquoted once, and the typed
     values are a plain projection of those, all in one code-generated stage.
     """
-    keep = list(_others(lines) if keep is None else keep)
+    keep, more = list(_others(lines) if keep is None else keep), more or {}
     tokens = materialize(lines, keep, **{_TOKENS: scan_field_tokens(F.col("line"))})
     t = complete_tokens(F.col(_TOKENS))
     a, b = layout.amount_positions
@@ -71,6 +77,7 @@ def validate_records(lines: DataFrame, layout: RecordLayout = LOAN_LAYOUT, keep:
         __a=field_at(t, a),
         __b=field_at(t, b),
         __status=field_at(t, layout.status_position),
+        **{name: field_at(t, position) for name, position in more.items()},
     )
     fa, fb = F.col("__a"), F.col("__b")
     return fields.select(
@@ -80,6 +87,7 @@ def validate_records(lines: DataFrame, layout: RecordLayout = LOAN_LAYOUT, keep:
         to_double(fb).alias("loan_amount"),
         F.col("__status").alias("status"),
         ((F.col("__n") >= layout.min_fields) & is_number(fa) & is_number(fb)).alias(OK),
+        *more,
     )
 
 
@@ -149,11 +157,6 @@ def observe_parse_errors(validated: DataFrame, name: str = "parse_errors") -> tu
     return observed, obs
 
 
-def name_columns(df: DataFrame, names: Sequence[str] = LOAN_COLUMNS) -> DataFrame:
-    """Name positional columns (``toDF``)."""
-    return df.toDF(*names)
-
-
 SOURCE_COLUMNS = ("file", "line_no", "landed_at")
 
 
@@ -162,9 +165,11 @@ def clean_loans(lines: DataFrame, layout: RecordLayout = LOAN_LAYOUT) -> DataFra
     return clean_records(validate_records(lines, layout, keep=[]))
 
 
-def clean_loans_with_source(lines: DataFrame, layout: RecordLayout = LOAN_LAYOUT) -> DataFrame:
-    """Well-formed records with the ``file``, ``line_no`` and ``landed_at`` of their line."""
-    return clean_records(validate_records(lines, layout, keep=list(SOURCE_COLUMNS)), SOURCE_COLUMNS)
+def clean_loans_with_source(
+    lines: DataFrame, layout: RecordLayout = LOAN_LAYOUT, more: Mapping[str, int] | None = None
+) -> DataFrame:
+    """Well-formed records with the ``file``, ``line_no`` and ``landed_at`` of their line, and ``more`` fields."""
+    return clean_records(validate_records(lines, layout, list(SOURCE_COLUMNS), more), (*SOURCE_COLUMNS, *(more or {})))
 
 
 def loan_quarantine(lines: DataFrame, layout: RecordLayout = LOAN_LAYOUT) -> DataFrame:

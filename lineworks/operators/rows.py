@@ -52,11 +52,6 @@ def map_rows(df: DataFrame, fn: Callable[..., Any], return_type: DataType | str,
     return df.withColumn(name, udf(*[F.col(c) for c in columns]))
 
 
-def explode_rows(df: DataFrame, make_array: Callable[[DataFrame], Column], name: str = "value") -> DataFrame:
-    """Expression form of ``flat_map_rows``: one row per element of an array column."""
-    return df.select("*", F.explode(make_array(df)).alias(name))
-
-
 def compose(*steps: Step, name: str | None = None) -> Step:
     """Package ``steps`` as one reusable step, applied with ``df.transform(step)``."""
 

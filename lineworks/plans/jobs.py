@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from lineworks.functions.text import format_lender_line, format_loan_line
 from lineworks.functions.lists import list_key, member_count
-from lineworks.operators.merge import latest_per_id, replace_ids
+from lineworks.operators.lists import lender_list_members
+from lineworks.operators.merge import LOAN_VALUE_COLUMNS, latest_per_id, replace_ids
 from lineworks.operators.parse import (
     OK,
     PREVIEW_LENGTH,
@@ -30,8 +31,9 @@ from lineworks.operators.parse import (
     preview,
     validate_records,
 )
-from lineworks.schema import LENDER_COUNT_TABLE_SCHEMA, LOAN_LAYOUT, LOAN_TABLE_SCHEMA, RecordLayout
-from lineworks.sinks.tables import append_to_table, qualified, replace_table_rows
+from lineworks.operators.places import place_summary, with_places
+from lineworks.schema import LENDER_COUNT_TABLE_SCHEMA, LOAN_LAYOUT, LOAN_TABLE_SCHEMA, PLACE_FIELDS, RecordLayout
+from lineworks.sinks.tables import append_to_table, qualified, replace_table_rows, table_exists
 from lineworks.session import ensure_checkpoint_dir
 from lineworks.sinks.text import write_text
 from lineworks.sources.files import drop_first_line_of_files, read_text, tag_splits
@@ -173,3 +175,48 @@ def merge_loans_into_table(
     old_rows = spark.read.table(table)
     replace_table_rows(replace_ids(latest_per_id(new_rows).checkpoint(), old_rows), old_rows, table)
     return table
+
+
+def add_places_to_table(spark: SparkSession, loan_lines: DataFrame, dataset: str, table_name: str) -> str:
+    """Give a loan table the columns ``country_code`` and ``sector_name``, filled from the exports.
+
+    Each loan has those of its latest exported line; rows of loans that were never exported
+    have nulls.  The table is readable all the while and changes over at once.  Run it again
+    to fill the columns of rows loaded since.
+    """
+    table = qualified(dataset, table_name)
+    exported = clean_loans_with_source(data_lines(loan_lines), more=PLACE_FIELDS)
+    old_rows = spark.read.table(table)
+    replace_table_rows(with_places(old_rows, latest_per_id(exported, list(PLACE_FIELDS))), old_rows, table)
+    return table
+
+
+PLACE_SUMMARY_SCHEMA = {
+    "country_code": "STRING",
+    "sector_name": "STRING",
+    "loans": "BIGINT",
+    "funded_total": "DOUBLE",
+    "loan_total": "DOUBLE",
+    "lenders": "BIGINT",
+}
+
+
+def publish_place_summary(
+    spark: SparkSession, loan_lines: DataFrame, lender_lines: DataFrame, project: str, dataset: str, table_name: str
+) -> str:
+    """Loans, amounts and lenders per country and sector, as the rows of a table.
+
+    The table is ``project.dataset.table_name``, where a project is a catalog of the session.
+    It is created if absent; else its rows are replaced at once.  Loans count as last exported.
+    """
+    ensure_checkpoint_dir(spark)
+    exported = clean_loans_with_source(data_lines(loan_lines), more=PLACE_FIELDS)
+    latest = latest_per_id(exported, [*LOAN_VALUE_COLUMNS, *PLACE_FIELDS]).checkpoint()
+    summary = place_summary(latest, lender_list_members(data_lines(lender_lines)))
+    dataset = f"{project}.{dataset}"
+    table = qualified(dataset, table_name)
+    if table_exists(spark, table):
+        replace_table_rows(summary, spark.read.table(table), table)
+    else:
+        append_to_table(summary, dataset, table_name, PLACE_SUMMARY_SCHEMA)
+    return table

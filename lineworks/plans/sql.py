@@ -168,6 +168,26 @@ LENDER_LOAN_REACH_SQL = (
 
 CONFORM_TO_SCHEMA_SQL = "SELECT loan_id, loan_amount, status FROM loan_table"
 
+# The latest exported line of each loan id, with its country and sector.
+LATEST_PLACES_SQL = _from_parsed(
+    "SELECT c0 AS loan_id, funded_amount, loan_amount, fields[14] AS country_code, fields[12] AS sector_name "
+    "FROM parsed WHERE ok QUALIFY row_number() OVER (PARTITION BY c0 ORDER BY landed_at DESC, file DESC, line_no DESC) = 1"
+)
+LOAN_TABLE_WITH_PLACES_SQL = (
+    f"WITH latest AS ({LATEST_PLACES_SQL}) SELECT t.loan_id, t.funded_amount, t.loan_amount, t.status, "
+    "l.country_code, l.sector_name FROM loan_table t LEFT JOIN latest l ON t.loan_id = l.loan_id"
+)
+COUNTRY_SECTOR_SUMMARY_SQL = (
+    f"WITH latest AS (SELECT * REPLACE (coalesce(country_code, '') AS country_code, coalesce(sector_name, '') AS sector_name) "
+    f"FROM ({LATEST_PLACES_SQL})), members AS ({LENDER_LIST_MEMBERS_SQL}), "
+    "lenders AS (SELECT country_code, sector_name, count(DISTINCT lender) AS n FROM latest l "
+    "JOIN members m ON trim(l.loan_id, E' \\t\\n\\v\\f\\r') = m.loan_id GROUP BY ALL) "
+    "SELECT l.country_code, l.sector_name, count(*)::BIGINT AS loans, "
+    "coalesce(sum(funded_amount) FILTER (isfinite(funded_amount)), 0.0) AS funded_total, "
+    "coalesce(sum(loan_amount) FILTER (isfinite(loan_amount)), 0.0) AS loan_total, coalesce(any_value(n), 0)::BIGINT AS lenders "
+    "FROM latest l LEFT JOIN lenders USING (country_code, sector_name) GROUP BY 1, 2"
+)
+
 LOANS_MERGE_LATEST_SQL = (
     f"WITH new AS ({CLEAN_LOANS_WITH_SOURCE_SQL}), "
     "ranked AS (SELECT *, row_number() OVER (PARTITION BY loan_id "

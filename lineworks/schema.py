@@ -29,6 +29,10 @@ class RecordLayout:
 # Loan export layout: id, funded amount, loan amount and status at fields 0, 5, 6, 7.
 LOAN_LAYOUT = RecordLayout()
 
+# Further fields of that layout, by position.
+PLACE_FIELDS = {"country_code": 13, "sector_name": 11}
+POSTED_TIME_FIELD = 18
+
 # Warehouse schemas, as {column: type}.
 LOAN_TABLE_SCHEMA = {
     "loan_id": "STRING",
@@ -58,7 +62,3 @@ WAREHOUSE_TYPES = {
 
 def spark_type(type_name: str) -> str:
     return WAREHOUSE_TYPES.get(type_name.upper(), type_name)
-
-
-def schema_ddl(schema: dict[str, str]) -> str:
-    return ", ".join(f"`{name}` {spark_type(t)}" for name, t in schema.items())

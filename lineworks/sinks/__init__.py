@@ -1,6 +1,6 @@
 """Sinks: sharded text files and catalog tables."""
 
-from lineworks.sinks.tables import append_to_table, read_table, replace_table_rows, table_location
+from lineworks.sinks.tables import append_to_table, replace_table_rows, table_location
 from lineworks.sinks.text import write_text
 
-__all__ = ["append_to_table", "read_table", "replace_table_rows", "table_location", "write_text"]
+__all__ = ["append_to_table", "replace_table_rows", "table_location", "write_text"]

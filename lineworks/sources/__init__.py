@@ -1,13 +1,12 @@
 """Sources: export files and the line tables that hold them."""
 
 from lineworks.sources.files import drop_first_line_of_files, scan_data_lines, scan_text_lines, tag_splits
-from lineworks.sources.tables import all_lines, data_lines, read_line_table, strip_final_cr
+from lineworks.sources.tables import all_lines, data_lines, strip_final_cr
 
 __all__ = [
     "all_lines",
     "data_lines",
     "drop_first_line_of_files",
-    "read_line_table",
     "scan_data_lines",
     "scan_text_lines",
     "strip_final_cr",

@@ -23,11 +23,6 @@ def strip_final_cr(line: Column) -> Column:
     return F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line)
 
 
-def read_line_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a line table stored as Parquet."""
-    return spark.read.parquet(path)
-
-
 def all_lines(lines: DataFrame) -> DataFrame:
     """Every line of every file, the final ``\\r`` dropped."""
     return lines.withColumn("line", strip_final_cr(F.col("line")))

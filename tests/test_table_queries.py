@@ -24,7 +24,7 @@ NUMBER = re.compile(r"(?i)^ *[+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:e[+-]?[0-9]+
 @pytest.mark.parametrize("name", TABLE_QUERIES)
 def test_runs_on_odd_tables(spark, odd_dir, name):
     df = getattr(Q, name)(spark, odd_dir)
-    assert df.count() >= 0
+    assert df.count() > 0
     assert len(df.columns) == len(set(df.columns))
 
 
@@ -55,8 +55,9 @@ def test_clean_loans_agree_with_python_csv(spark, tables_dir):
     want = Counter((r[0], r[3]) for r in map(python_record, simple) if r)
     kept = Q.clean_loans(spark, tables_dir).collect()
     got = Counter((r["loan_id"], r["status"]) for r in kept)
-    assert sum(want.values()) > 0
-    assert all(got[k] >= n for k, n in want.items())
+    assert sum(want.values()) > 0 and not want - got
+    # What else is kept comes from the lines left out above.
+    assert sum((got - want).values()) <= len(lines) - len(simple)
 
 
 def test_kept_plus_rejected_equals_data_lines(spark, tables_dir):
