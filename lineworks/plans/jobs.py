@@ -26,14 +26,16 @@ from lineworks.operators.parse import (
     PREVIEW_LENGTH,
     clean_loans_with_source,
     clean_records,
+    loan_quarantine,
     log_rejected_batch,
     observe_parse_errors,
     preview,
     validate_records,
 )
 from lineworks.operators.places import place_summary, with_places
+from lineworks.operators.repair import repaired_loans, still_rejected
 from lineworks.schema import LENDER_COUNT_TABLE_SCHEMA, LOAN_LAYOUT, LOAN_TABLE_SCHEMA, PLACE_FIELDS, RecordLayout
-from lineworks.sinks.tables import append_to_table, qualified, replace_table_rows, table_exists
+from lineworks.sinks.tables import append_to_table, ensure_database, qualified, replace_table_rows, table_exists
 from lineworks.session import ensure_checkpoint_dir
 from lineworks.sinks.text import write_text
 from lineworks.sources.files import drop_first_line_of_files, read_text, tag_splits
@@ -220,3 +222,14 @@ def publish_place_summary(
     else:
         append_to_table(summary, dataset, table_name, PLACE_SUMMARY_SCHEMA)
     return table
+
+
+def repair_rejected_loans(spark: SparkSession, loan_lines: DataFrame, dataset: str, table_name: str) -> DataFrame:
+    """The loans recovered from rejected lines; the lines that stay rejected become the quarantine table's rows."""
+    ensure_checkpoint_dir(spark)
+    ensure_database(spark, dataset)
+    lines = data_lines(loan_lines)
+    repaired = repaired_loans(lines).checkpoint()
+    left = still_rejected(loan_quarantine(lines), repaired)
+    left.write.format("parquet").mode("overwrite").saveAsTable(qualified(dataset, table_name))
+    return repaired

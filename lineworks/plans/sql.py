@@ -188,6 +188,13 @@ COUNTRY_SECTOR_SUMMARY_SQL = (
     "FROM latest l LEFT JOIN lenders USING (country_code, sector_name) GROUP BY 1, 2"
 )
 
+POSTING_TRAFFIC_SQL = _from_parsed(
+    "SELECT date_trunc('hour', try_strptime(fields[19], '%Y-%m-%dT%H:%M:%SZ')) AS posted_hour, "
+    "coalesce(fields[14], '') AS country_code, count(DISTINCT c0)::BIGINT AS loans FROM parsed "
+    "WHERE ok AND regexp_full_match(fields[19], '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z') "
+    "AND try_strptime(fields[19], '%Y-%m-%dT%H:%M:%SZ') IS NOT NULL GROUP BY 1, 2"
+)
+
 LOANS_MERGE_LATEST_SQL = (
     f"WITH new AS ({CLEAN_LOANS_WITH_SOURCE_SQL}), "
     "ranked AS (SELECT *, row_number() OVER (PARTITION BY loan_id "

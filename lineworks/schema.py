@@ -29,6 +29,9 @@ class RecordLayout:
 # Loan export layout: id, funded amount, loan amount and status at fields 0, 5, 6, 7.
 LOAN_LAYOUT = RecordLayout()
 
+# The layout of older exports: one field fewer before the amounts.
+OLDER_LOAN_LAYOUT = RecordLayout(amount_positions=(4, 5), status_position=6)
+
 # Further fields of that layout, by position.
 PLACE_FIELDS = {"country_code": 13, "sector_name": 11}
 POSTED_TIME_FIELD = 18

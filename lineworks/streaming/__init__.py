@@ -1,5 +1,6 @@
-"""Continuous loads of export files into tables (Structured Streaming)."""
+"""Continuous loads and counts of files as they land."""
 
 from lineworks.streaming.loads import stream_lender_counts_to_table, stream_loans_to_table
+from lineworks.streaming.traffic import stream_posting_traffic
 
-__all__ = ["stream_lender_counts_to_table", "stream_loans_to_table"]
+__all__ = ["stream_lender_counts_to_table", "stream_loans_to_table", "stream_posting_traffic"]
