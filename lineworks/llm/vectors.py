@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lineworks.llm.components import connected_components
@@ -22,32 +22,66 @@ def unit_rows(vectors: pa.Array) -> np.ndarray:
     return flat / np.linalg.norm(flat, axis=1, keepdims=True)
 
 
+def widest_links(vectors: np.ndarray, least: float, rng: np.random.Generator) -> np.ndarray:
+    """For each vector the one farthest from it that still links; one made at the limit if none does."""
+    cosines = vectors @ vectors.T
+    np.fill_diagonal(cosines, -1)
+    cosines[cosines < least] = 2
+    away = rng.standard_normal(vectors.shape)
+    away -= (away * vectors).sum(1, keepdims=True) * vectors
+    away /= np.maximum(np.linalg.norm(away, axis=1, keepdims=True), 1e-300)
+    made = least * vectors + math.sqrt(max(0.0, 1 - least * least)) * away
+    return np.where(cosines.min(1, keepdims=True, initial=2) < 2, vectors[cosines.argmin(1)], made)
+
+
 @dataclass
 class Forest:
     """Trees that halve the vectors again and again along random directions.
 
     The vectors of a node are parted at their median.  Those within ``spill`` of it go to
-    both sides, so that near copies are seldom parted.
+    both sides, so that near copies are seldom parted.  A node stays whole along a direction
+    in which its vectors spread little more than two that just link: a cut would part many
+    links there and spare few comparisons.
     """
 
     directions: np.ndarray  # tree, level, dimension
-    medians: np.ndarray  # tree, node; the children of node i are 2i + 1 and 2i + 2
+    medians: np.ndarray  # tree, node; the children of node i are 2i + 1 and 2i + 2; infinite: all go left
     spill: float
 
     @classmethod
-    def fit(cls, sample: np.ndarray, trees: int, depth: int, spill: float, seed: int) -> Forest:
+    def fit(cls, sample: np.ndarray, least: float, recall: float, trees: int, depth: int, spill: float, seed: int) -> Forest:
+        """At least ``trees`` trees, and as many as it takes for ``recall`` of the widest links to meet.
+
+        The links are those of vectors held out from the sample that the medians come from.
+        """
         rng = np.random.default_rng(seed)
-        directions = rng.standard_normal((trees, depth, sample.shape[1]))
-        forest = cls(directions, np.zeros((trees, (1 << depth) - 1)), spill)
-        for tree in range(trees):
-            row, node = np.arange(len(sample)), np.zeros(len(sample), np.int64)
-            for level in range(depth):
-                place = sample[row] @ directions[tree, level]
-                order = np.lexsort((place, node))
-                nodes, first, count = np.unique(node[order], return_index=True, return_counts=True)
-                forest.medians[tree, nodes] = place[order][first + count // 2]
-                row, node = forest.step(tree, row, node, place)
-        return forest
+        held = min(len(sample) // 10, 1000)
+        one, sample = sample[:held], sample[held:]
+        other = widest_links(one, least, rng) if held else one
+        met = np.zeros(held, bool)
+        grown: list[Forest] = []
+        while len(grown) < trees or np.count_nonzero(met) < recall * held:
+            grown.append(cls.tree(sample, least, depth, spill, rng))
+            (row, leaf), (row_2, leaf_2) = grown[-1].leaves(one), grown[-1].leaves(other)
+            met[row[np.isin((row << (depth + 1)) + leaf, (row_2 << (depth + 1)) + leaf_2)]] = True
+        return cls(np.concatenate([t.directions for t in grown]), np.concatenate([t.medians for t in grown]), spill)
+
+    @classmethod
+    def tree(cls, sample: np.ndarray, least: float, depth: int, spill: float, rng: np.random.Generator) -> Forest:
+        """A forest of one tree."""
+        narrow = 1.25 * math.sqrt(max(0.0, 2 - 2 * least))
+        tree = cls(rng.standard_normal((1, depth, sample.shape[1])), np.full((1, (1 << depth) - 1), np.inf), spill)
+        row, node = np.arange(len(sample)), np.zeros(len(sample), np.int64)
+        for level in range(depth):
+            place = sample[row] @ tree.directions[0, level]
+            order = np.lexsort((place, node))
+            nodes, first, count = np.unique(node[order], return_index=True, return_counts=True)
+            mean = np.add.reduceat(place[order], first) / count
+            squares = np.add.reduceat((place[order] - np.repeat(mean, count)) ** 2, first)
+            wide = squares > narrow**2 * np.maximum(count - 1, 1)
+            tree.medians[0, nodes[wide]] = place[order][first + count // 2][wide]
+            row, node = tree.step(0, row, node, place)
+        return tree
 
     def step(self, tree: int, row: np.ndarray, node: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Send rows on to one child of their nodes, or to both."""
@@ -85,6 +119,51 @@ def first_meetings(leaves: pa.Array, leaf: int, rows: np.ndarray) -> np.ndarray:
     return member @ member.T == 0
 
 
+def first_crowded(crowded: np.ndarray):
+    """For each leaf of a vector: the vector's first crowded leaf if this one is crowded, else null."""
+
+    @F.arrow_udf("array<long>")
+    def homes(leaves: pa.Array) -> pa.Array:
+        lengths = leaves.value_lengths().to_numpy(zero_copy_only=False)
+        owner, leaf = np.repeat(np.arange(len(leaves)), lengths), leaves.flatten().to_numpy(zero_copy_only=False)
+        full = np.isin(leaf, crowded)
+        first = np.zeros(len(leaves), np.int64)
+        first[owner[full][::-1]] = leaf[full][::-1]  # leaves are sorted, and the last value written stays
+        return pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(lengths)].astype(np.int32)), pa.array(first[owner], mask=~full))
+
+    return homes
+
+
+def meetings(placed: DataFrame, part_rows: int) -> DataFrame:
+    """The rows of ``placed`` once for each leaf and two parts of it (``one``, ``other``) to compare.
+
+    A leaf above ``part_rows`` is crowded and cut into parts.  Vectors that share an earlier
+    crowded leaf have met there: where they are many, they get parts of their own, which
+    meet the leaf's other parts but not each other.
+    """
+    sizes = placed.select(F.explode("leaves").alias("leaf")).groupBy("leaf").count().where(F.col("count") > part_rows)
+    homes = first_crowded(np.array([r.leaf for r in sizes.select("leaf").collect()], np.int64))
+    met = placed.withColumn("at", F.explode(F.arrays_zip("leaves", homes("leaves").alias("homes"))))
+    met = met.select(*placed.columns, F.col("at")["leaves"].alias("leaf"), F.col("at")["homes"].alias("home"))
+    rows = staged(met.where("home is not null").groupBy("leaf", "home").agg(F.count("*").alias("n")))
+    apart = (F.col("home") != F.col("leaf")) & (F.col("n") >= part_rows)
+    groups = rows.groupBy("leaf", F.when(apart, F.col("home")).otherwise(F.col("leaf")).alias("group"))
+    groups = groups.agg(F.ceil(F.sum("n") / part_rows).alias("own"))
+    leaf = Window.partitionBy("leaf")
+    groups = groups.withColumn("parts", F.sum("own").over(leaf))
+    groups = groups.withColumn("start", F.sum("own").over(leaf.orderBy("group")) - F.col("own"))
+    known = rows.where(apart).select("leaf", "home", F.col("home").alias("group"))
+    met = met.join(F.broadcast(known), ["leaf", "home"], "left").withColumn("group", F.coalesce("group", "leaf"))
+    met = met.join(F.broadcast(groups), ["leaf", "group"], "left").fillna({"own": 1, "parts": 1, "start": 0})
+    met = met.withColumn("part", F.col("start") + F.pmod(F.xxhash64("node"), F.col("own")))
+    others = F.filter(
+        F.sequence(F.lit(0).cast("long"), F.col("parts") - 1),
+        lambda x: (F.col("group") == F.col("leaf")) | (x < F.col("start")) | (x >= F.col("start") + F.col("own")),
+    )
+    met = met.withColumn("with", F.explode(others))
+    return met.select("leaf", F.least("part", "with").alias("one"), F.greatest("part", "with").alias("other"), "part", *placed.columns)
+
+
 def _compare(least: float):
     def compare(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         """Compare the vectors of a leaf, or of two parts of one, and verify each pair.
@@ -123,6 +202,7 @@ def near_vectors(
     id_col: str = "vec_id",
     vector_col: str = "embedding",
     least: float = 0.9,
+    recall: float = 0.99,
     trees: int = 10,
     leaf_rows: int = 256,
     spill: float = 0.15,
@@ -136,11 +216,13 @@ def near_vectors(
     none below.  ``n_links`` counts the other vectors linked directly, ``component_id`` is
     the smallest id reachable, and the vector with that id is kept.
 
-    The medians of the trees are fitted on at most ``fit_rows`` vectors (the smallest hashes
+    There are at least ``trees`` trees, and more until ``recall`` of the widest links in a
+    sample meet, so that a larger table, with deeper trees, loses no more links than a small
+    one.  The medians of the trees are fitted on at most ``fit_rows`` vectors (the smallest hashes
     of their digests); all vectors are then sent down every tree.  ``fit_rows`` bounds the
     number of leaves, so raise it with the table: about 4 for each ``leaf_rows`` vectors.
     Equal vectors are collapsed to one that carries their number.  A leaf above ``part_rows``
-    is cut into parts, and each two parts meet in a task of their own.  Pairs are counted
+    is cut into parts, and each two parts meet in a task of their own (:func:`meetings`).  Pairs are counted
     where they are found and never written out.
 
     Null and zero vectors, those with a null or non-finite component, and those of another
@@ -159,7 +241,7 @@ def near_vectors(
     total = distinct.count()
     depth = max(0, min(math.ceil(math.log2(max(1, total) / leaf_rows)), int(math.log2(max(1, len(sample)) / 4 + 1))))
     points = unit_rows(sample) if len(sample) else np.zeros((0, max(width, 1)))
-    forest = Forest.fit(points, trees if depth else 1, depth, spill, seed)
+    forest = Forest.fit(points, least, recall, trees if depth else 1, depth, spill, seed)
 
     @F.arrow_udf("array<long>")
     def leaves(batch: pa.Array) -> pa.Array:
@@ -167,12 +249,7 @@ def near_vectors(
         return pa.ListArray.from_arrays(pa.array(np.searchsorted(row, np.arange(len(batch) + 1)).astype(np.int32)), pa.array(leaf))
 
     placed = staged(distinct.select("node", "size", "vector", leaves("vector").alias("leaves")))
-    met = placed.select("*", F.explode("leaves").alias("leaf"))
-    parts = met.groupBy("leaf").agg(F.ceil(F.count("*") / part_rows).alias("parts"))
-    met = met.join(parts, "leaf").withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")))
-    met = met.withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-    met = met.select("leaf", F.least("part", "with").alias("one"), F.greatest("part", "with").alias("other"), "part", "node", "size", "vector", "leaves")
-    links = staged(met.groupBy("leaf", "one", "other").applyInArrow(_compare(least), "a long, b long, links long"))
+    links = staged(meetings(placed, part_rows).groupBy("leaf", "one", "other").applyInArrow(_compare(least), "a long, b long, links long"))
 
     counts = links.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     found = classes.join(counts, "node", "left").join(connected_components(links.select("a", "b")), "node", "left")

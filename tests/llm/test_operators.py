@@ -153,6 +153,21 @@ def test_near_vectors_match_brute_force(spark):
     assert near_vectors(df.limit(0)).count() == 0
 
 
+def test_links_of_a_large_dense_group_are_found(spark):
+    rng = np.random.default_rng(5)
+    x = rng.standard_normal((6000, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    x[::3] = x[0] + 0.31 * x[::3]  # a third of the rows, with cosines around 0.91
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    near = x @ x.T >= 0.9
+    np.fill_diagonal(near, False)
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = {r.vec_id: r for r in near_vectors(df, leaf_rows=16, part_rows=500).collect()}
+    links = np.array([got[i].n_links for i in range(len(x))])
+    assert (links <= near.sum(1)).all() and links.sum() >= 0.99 * near.sum()
+    assert {got[i].component_id for i in range(0, len(x), 3)} == {0}
+
+
 def test_toxicity_separates_held_out_texts(spark):
     rng = random.Random(5)  # invented words stand for insults
     rows = []
