@@ -1,5 +1,10 @@
 """Public licence texts and one-line licence notices, by SPDX identifier."""
 
+from __future__ import annotations
+
+import re
+from importlib.resources import files
+
 _AS_IS_HOLDERS = """
 THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR
 IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND
@@ -77,6 +82,27 @@ the original software.
 3. This notice may not be removed or altered from any source distribution.
 """
 
+_FSF_ADDRESS = r"51 Franklin St(?:reet)?, Fifth Floor, Boston,? MA\s+02110-1301"
+_FSF_FORMER = ("59 Temple Place, Suite 330, Boston, MA 02111-1307", "675 Mass Ave, Cambridge, MA 02139")
+
+
+def forms(text: str) -> tuple[str, ...]:
+    """A licence text in the forms in which works carry it, the given one first.
+
+    They differ in the title, the advice after the end of the terms, the publisher's former
+    addresses, the scheme of links, and the copyright line that Apache-2.0 has users fill in.
+    """
+    texts = [text, *(re.sub(_FSF_ADDRESS, former, text) for former in _FSF_FORMER)]
+    texts += [t.replace("Copyright [yyyy] [name of copyright owner]", "") for t in texts]
+    texts += [t.replace("licenses/why-not-lgpl", "philosophy/why-not-lgpl") for t in texts]
+    texts += [re.sub("https?://", scheme, t) for t in texts for scheme in ("http://", "https://")]
+    end = "END OF TERMS AND CONDITIONS"
+    if end in text:
+        texts += [part for t in dict.fromkeys(texts) for part in (t.partition(end)[0], t.partition(end)[0] + end)]
+    texts += [t.strip().partition("\n\n")[2] for t in dict.fromkeys(texts)]
+    return tuple(dict.fromkeys(texts))
+
+
 #: Whole licence texts, with and without their title.
 LICENSES = {
     "0BSD": (_ZERO_BSD + _ISC_TERMS, "BSD Zero Clause License\n" + _ZERO_BSD + _ISC_TERMS),
@@ -86,6 +112,10 @@ LICENSES = {
     "MIT": (_MIT, "MIT License\n" + _MIT, "The MIT License (MIT)\n" + _MIT, "The MIT License\n" + _MIT),
     "Zlib": (_ZLIB, "zlib License\n" + _ZLIB),
 }
+# A second edition of a text has its identifier and "_b" as name.
+for _file in sorted(files("lineworks.llm").joinpath("full_licenses").iterdir(), key=lambda f: f.name):
+    _id = _file.name.removesuffix(".txt").removesuffix("_b")
+    LICENSES[_id] = LICENSES.get(_id, ()) + forms(_file.read_text("utf-8"))
 
 #: Lines by which a work is put under a licence.
 NOTICES = {

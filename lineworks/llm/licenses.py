@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,11 +71,12 @@ def digest(canonical: Column) -> Column:
     return F.sha2(F.trim(F.regexp_replace(canonical, r"[ \n]+", " ")), 256)
 
 
-def known_digests(spark: SparkSession, texts: dict[str, tuple[str, ...]]) -> DataFrame:
-    """``known_digest`` and ``license_id`` of each given text, the first id where texts are equal."""
-    pairs = F.array(*[F.struct(F.lit(k).alias("id"), F.lit(t).alias("text")) for k, all_ in texts.items() for t in all_])
-    rows = spark.range(1).select(F.explode(pairs).alias("of"))
-    return rows.groupBy(digest(canonical_lines(F.col("of.text"))).alias("known_digest")).agg(F.min("of.id").alias("license_id"))
+def known_digests(spark: SparkSession, texts: dict[str, tuple[str, ...]]) -> Column:
+    """A map from the digest of each given text to its licence, the first id where texts are equal."""
+    ids, all_ = [k for k, of in texts.items() for _ in of], [t for of in texts.values() for t in of]
+    rows = spark.createDataFrame(pa.table({"id": pa.array(ids, pa.string()), "text": pa.array(all_, pa.string())}))
+    known = rows.groupBy(digest(canonical_lines(F.col("text"))).alias("digest")).agg(F.min("id").alias("id")).collect()
+    return F.create_map(*[F.lit(x) for pair in known for x in pair]).cast("map<string, string>")
 
 
 def scan_licenses(
@@ -89,22 +91,21 @@ def scan_licenses(
     ``license_id`` names the licence whose text the whole document is, null if none; both
     are compared by the digest of their canonical form.  ``notices`` lists, in order and
     once each, the licences that a line of the document grants by a known notice.  The
-    known digests are a short fixed list, so they are sent to the rows, which stay put.
+    known digests are a short fixed list and part of the plan, so the rows stay put.
 
     A null text has a null digest and licence and no notices; an empty one matches nothing.
     Equal rows get equal results.  Other columns pass through; an empty table stays empty.
     """
     whole = known_digests(docs.sparkSession, licenses)
-    by_line = {r.known_digest: r.license_id for r in known_digests(docs.sparkSession, notices).collect()}
-    lookup = F.create_map(*[F.lit(x) for pair in by_line.items() for x in pair])
+    by_line = known_digests(docs.sparkSession, notices)
     # Only lines that speak of a licence or grant something can be a notice.
     speaking = F.filter(F.split("__canonical", "\n"), lambda line: line.rlike("license|released|public domain|dedicated"))
-    found = F.transform(speaking, lambda line: F.try_element_at(lookup, digest(line)))
+    found = F.transform(speaking, lambda line: F.try_element_at(by_line, digest(line)))
     return (
         docs.withColumn("__canonical", canonical_lines(F.col(text_col)))
         .withColumn("__digest", digest(F.col("__canonical")))
         .withColumn("__notices", F.coalesce(F.array_distinct(F.array_compact(found)), F.array().cast("array<string>")))
-        .join(F.broadcast(whole), F.col("__digest") == F.col("known_digest"), "left")
-        .withColumn("license", F.struct(F.col("__digest").alias("digest"), "license_id", F.col("__notices").alias("notices")))
+        .withColumn("__id", F.try_element_at(whole, F.col("__digest")))
+        .withColumn("license", F.struct(*[F.col(f"__{c}").alias(n) for c, n in (("digest", "digest"), ("id", "license_id"), ("notices", "notices"))]))
         .select(*[f"`{c}`" for c in docs.columns if c != "license"], "license")
     )

@@ -279,6 +279,23 @@ def test_licenses_match_in_other_dress(spark):
     assert [got[i].notices for i in (3, 4, 5)] == [["MIT"], [], []]
 
 
+def test_long_licenses_are_known_in_their_usual_forms(spark):
+    apache, gpl, mpl = (LICENSES[i][0] for i in ("Apache-2.0", "GPL-2.0", "MPL-2.0"))
+    rows = [
+        (1, apache),
+        (2, apache.replace("[yyyy] [name of copyright owner]", "2020 Somebody Invented")),
+        (3, apache[: apache.index("END OF TERMS")]),
+        (4, gpl.replace("51 Franklin Street, Fifth Floor, Boston, MA 02110-1301", "59 Temple Place, Suite 330, Boston, MA  02111-1307")),
+        (5, mpl.replace("http://", "https://")),
+        (6, LICENSES["CC0-1.0"][0]),
+        (7, LICENSES["LGPL-3.0"][0]),
+        (8, gpl + " and more"),
+    ]
+    got = {r.doc_id: r["license"].license_id for r in scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    want = ["Apache-2.0", "Apache-2.0", "Apache-2.0", "GPL-2.0", "MPL-2.0", "CC0-1.0", "LGPL-3.0", None]
+    assert [got[i] for i in range(1, 9)] == want
+
+
 def test_shards_are_even_and_reproducible(docs, nothing):
     for n in (1, 2, 3, 64, 65, 1000):
         assert sorted(permuted(np.arange(n), n, 9).tolist()) == list(range(n))
