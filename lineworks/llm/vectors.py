@@ -119,6 +119,23 @@ def first_meetings(leaves: pa.Array, leaf: int, rows: np.ndarray) -> np.ndarray:
     return member @ member.T == 0
 
 
+def leaf_lists(vectors: pa.Array, forests: dict[int, Forest]) -> pa.Array:
+    """The sorted leaves of each vector in the forest for its length; one leaf for a length without."""
+    lengths = vectors.value_lengths().to_numpy(zero_copy_only=False)
+    rows, leaves = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for length in np.unique(lengths).tolist():
+        own = np.flatnonzero(lengths == length)
+        row, leaf = np.arange(len(own)), np.zeros(len(own), np.int64)
+        if length in forests:
+            row, leaf = forests[length].leaves(unit_rows(vectors.take(pa.array(own))))
+        rows.append(own[row])
+        leaves.append(leaf + (length << 32))
+    row, leaf = np.concatenate(rows), np.concatenate(leaves)
+    order = np.argsort(row, kind="stable")
+    starts = np.searchsorted(row[order], np.arange(len(vectors) + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(starts), pa.array(leaf[order]))
+
+
 def first_crowded(crowded: np.ndarray):
     """For each leaf of a vector: the vector's first crowded leaf if this one is crowded, else null."""
 
@@ -225,28 +242,26 @@ def near_vectors(
     is cut into parts, and each two parts meet in a task of their own (:func:`meetings`).  Pairs are counted
     where they are found and never written out.
 
-    Null and zero vectors, those with a null or non-finite component, and those of another
-    length than most link with nothing.  Rows with equal ids are vectors of their own that
+    Vectors link with others of their length only, and each length with more than
+    ``leaf_rows`` vectors has a forest of its own.  Null and zero vectors and those with a
+    null or non-finite component link with nothing.  Rows with equal ids are vectors of their own that
     share the id's component.  An empty table gives an empty result.
     """
     keyed = staged(vectors.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector"), vector_key(F.col(vector_col)).alias("key")))
-    width = keyed.where("key is not null").groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    width = width.n if width else 0
-    usable = F.col("key").isNotNull() & (F.size("vector") == width)
     classes = staged(
-        keyed.where(usable).groupBy("key").agg(F.min("id").alias("node"), F.count("*").alias("size"), F.first("vector").alias("vector"))
+        keyed.where("key is not null").groupBy("key").agg(F.min("id").alias("node"), F.count("*").alias("size"), F.first("vector").alias("vector"))
     )
     distinct = classes.where("node is not null").select("node", "size", "vector", "key")
-    sample = distinct.orderBy("key").limit(fit_rows).select("vector").toArrow().column(0).combine_chunks()
-    total = distinct.count()
-    depth = max(0, min(math.ceil(math.log2(max(1, total) / leaf_rows)), int(math.log2(max(1, len(sample)) / 4 + 1))))
-    points = unit_rows(sample) if len(sample) else np.zeros((0, max(width, 1)))
-    forest = Forest.fit(points, least, recall, trees if depth else 1, depth, spill, seed)
+    forests = {}
+    for length, total in distinct.groupBy(F.size("vector")).count().where(F.col("count") > leaf_rows).collect():
+        sample = distinct.where(F.size("vector") == length).orderBy("key").limit(fit_rows).select("vector").toArrow()
+        points = unit_rows(sample.column(0).combine_chunks())
+        depth = min(math.ceil(math.log2(total / leaf_rows)), int(math.log2(len(points) / 4 + 1)))
+        forests[length] = Forest.fit(points, least, recall, trees if depth else 1, depth, spill, seed)
 
     @F.arrow_udf("array<long>")
     def leaves(batch: pa.Array) -> pa.Array:
-        row, leaf = forest.leaves(unit_rows(batch))
-        return pa.ListArray.from_arrays(pa.array(np.searchsorted(row, np.arange(len(batch) + 1)).astype(np.int32)), pa.array(leaf))
+        return leaf_lists(batch, forests)
 
     placed = staged(distinct.select("node", "size", "vector", leaves("vector").alias("leaves")))
     links = staged(meetings(placed, part_rows).groupBy("leaf", "one", "other").applyInArrow(_compare(least), "a long, b long, links long"))

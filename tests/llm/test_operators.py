@@ -168,6 +168,17 @@ def test_links_of_a_large_dense_group_are_found(spark):
     assert {got[i].component_id for i in range(0, len(x), 3)} == {0}
 
 
+def test_vectors_of_every_length_are_linked(spark):
+    rng = np.random.default_rng(6)
+    rows = [rng.standard_normal(16).tolist() for _ in range(60)]
+    long, rare = rng.standard_normal((20, 24)), rng.standard_normal(5)
+    rows += [v.tolist() for v in long] + [(3 * v + 0.01).tolist() for v in long] + [rare.tolist()] * 2 + [rare.tolist()[:4]]
+    df = spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<double>")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in near_vectors(df, leaf_rows=16).collect()}
+    assert [got[i] for i in range(60, 100)] == [(1, 60 + i) for i in range(20)] * 2
+    assert [got[i] for i in (100, 101, 102)] == [(1, 100), (1, 100), (0, 102)]
+
+
 def test_toxicity_separates_held_out_texts(spark):
     rng = random.Random(5)  # invented words stand for insults
     rows = []
