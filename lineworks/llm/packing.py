@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-import base64
+import json
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -27,9 +28,17 @@ END_OF_TEXT = {"<|endoftext|>": 50256}
 
 @lru_cache(2)
 def encoding(path: str) -> tiktoken.Encoding:
-    """The byte-pair encoding of a rank file: lines of a base64 token and its rank."""
-    with open(path, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    """The byte-pair encoding of a vocabulary file, whose ids rise in the order of its merges.
+
+    The file writes printable bytes as themselves and the others, in order, as the
+    characters from U+0100 on.
+    """
+    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in plain]
+    byte = {chr(b): b for b in plain} | {chr(0x100 + i): b for i, b in enumerate(others)}
+    with open(path, encoding="utf-8") as file:
+        vocabulary = json.load(file)["model"]["vocab"]
+    ranks = {bytes(map(byte.__getitem__, t)): i for t, i in vocabulary.items() if t not in END_OF_TEXT}
     return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=END_OF_TEXT)
 
 
@@ -38,19 +47,22 @@ def tokenizer(path: str) -> Tokenizer:
     return Tokenizer.from_file(path)
 
 
-def token_ids(text: str, ranks: str) -> np.ndarray:
+def token_ids(text: str, vocabulary: str) -> np.ndarray:
     """The ids of a text; special tokens in it count as such."""
     try:
-        return encoding(ranks).encode_to_numpy(text, allowed_special="all")
+        return encoding(vocabulary).encode_to_numpy(text, allowed_special="all")
     except ValueError:  # its pattern gives up on about a million spaces in a row; this one is slower
-        return np.array(tokenizer(ranks.removesuffix(".tiktoken") + ".json").encode(text, add_special_tokens=False).ids, np.uint32)
+        return np.array(tokenizer(vocabulary).encode(text, add_special_tokens=False).ids, np.uint32)
 
 
-def token_pieces(docs: DataFrame, *, id_col: str, text_col: str, ranks: str, length: int, end_id: int) -> DataFrame:
+def token_pieces(
+    docs: DataFrame, *, id_col: str, text_col: str, vocabulary: str, length: int, end_id: int, rest_first: bool = False
+) -> DataFrame:
     """``id_col``, start, length, ids and doc_tokens of each piece of each document.
 
     A document's ids, with ``end_id`` after them, are cut into pieces of ``length`` and a
-    rest.  ``ids`` holds them as little-endian unsigned 32-bit numbers.
+    rest, which comes last or first.  ``ids`` holds them as little-endian unsigned 32-bit
+    numbers.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,8 +70,9 @@ def token_pieces(docs: DataFrame, *, id_col: str, text_col: str, ranks: str, len
             for part in chunks(batch, "text"):
                 rows = []
                 for i, text in enumerate(part.column("text").to_pylist()):
-                    ids = np.append(token_ids(text or "", ranks), end_id).astype("<u4")
-                    rows += [(i, at, min(length, len(ids) - at), ids[at : at + length].tobytes(), len(ids)) for at in range(0, len(ids), length)]
+                    ids = np.append(token_ids(text or "", vocabulary), end_id).astype("<u4")
+                    cuts = [0, *range(len(ids) % length or length if rest_first else length, len(ids), length), len(ids)]
+                    rows += [(i, a, b - a, ids[a:b].tobytes(), len(ids)) for a, b in pairwise(cuts)]
                 of, start, size, ids, total = zip(*rows)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("id").take(pa.array(of)), pa.array(start), pa.array(size), pa.array(ids, pa.binary()), pa.array(total)],
@@ -198,9 +211,9 @@ def pack_pieces(pieces: DataFrame, *, id_col: str, length: int = 2048, sizes: in
     return whole.join(placed.select("__row", "sequence_id", "offset"), "__row").drop("__row")
 
 
-def default_ranks() -> str:
-    """The rank file of the byte-level vocabulary in the folder named by TOKENIZER_DIR."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+def default_vocabulary() -> str:
+    """The file of the byte-level vocabulary in the folder named by TOKENIZER_DIR."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
 def pack_documents(
@@ -208,7 +221,7 @@ def pack_documents(
     *,
     id_col: str = "doc_id",
     text_col: str = "text",
-    ranks: str | None = None,
+    vocabulary: str | None = None,
     length: int = 2048,
     end_id: int = 1,
     with_ids: bool = True,
@@ -224,6 +237,6 @@ def pack_documents(
     their own, and a null id stays null.  Very long texts give many full sequences.  Other
     columns are not carried along; an empty table gives an empty result.
     """
-    pieces = token_pieces(docs, id_col=id_col, text_col=text_col, ranks=ranks or default_ranks(), length=length, end_id=end_id)
+    pieces = token_pieces(docs, id_col=id_col, text_col=text_col, vocabulary=vocabulary or default_vocabulary(), length=length, end_id=end_id)
     pieces = pieces.withColumn("ids_crc32", F.crc32("ids"))
     return pack_pieces(pieces if with_ids else pieces.drop("ids"), id_col=id_col, length=length)

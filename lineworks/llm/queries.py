@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lineworks.llm.chat import format_conversations, read_turns, unescaped
+from lineworks.llm.fitting import fit_documents
 from lineworks.llm.licenses import scan_licenses
 from lineworks.llm.mixing import mix_sources
 from lineworks.llm.packing import pack_documents
@@ -76,6 +77,12 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return packed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
+def fitted_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every tokenized document lies in as few sequences of 2048 tokens as best fit finds."""
+    fitted = fit_documents(table(spark, folder, "documents"), with_ids=False)
+    return fitted.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document a mix of the sources takes."""
     mixed = mix_sources(table(spark, folder, "documents").select("doc_id", "text", "source"))

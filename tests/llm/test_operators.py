@@ -219,7 +219,7 @@ def test_templates_that_change_earlier_turns_are_detected():
 
 
 def test_packing_is_whole_gapless_and_full(docs, nothing):
-    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     rows, pieces, sequences = {r.doc_id: r.text for r in docs.collect()}, defaultdict(list), defaultdict(list)
     for r in pack_documents(docs, ranks=ranks, length=256).collect():
         pieces[r.doc_id].append(r)
@@ -249,7 +249,7 @@ def test_fast_and_plain_tokenizers_agree():
     folder = os.environ["TOKENIZER_DIR"]
     plain = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
     for text in [*filter(None, made_up_texts()), "a<|endoftext|>b", "don't  stop\n\n x", " " * 1_200_000 + "x"]:
-        assert token_ids(text, os.path.join(folder, "byte_bpe_50k.tiktoken")).tolist() == plain.encode(text, add_special_tokens=False).ids
+        assert token_ids(text, os.path.join(folder, "byte_bpe_50k.json")).tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
 def test_source_mix_reaches_targets(spark, docs, nothing):
