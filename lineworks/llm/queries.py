@@ -13,6 +13,7 @@ from lineworks.llm.fitting import fit_documents
 from lineworks.llm.licenses import scan_licenses
 from lineworks.llm.mixing import mix_sources
 from lineworks.llm.packing import pack_documents
+from lineworks.llm.phrases import mine_phrases
 from lineworks.llm.quality import judge_quality
 from lineworks.llm.sharding import assign_shards
 from lineworks.llm.simhash import near_copies
@@ -83,6 +84,11 @@ def fitted_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return fitted.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 
+def fixed_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 best-scoring phrases of each language of the documents."""
+    return mine_phrases(table(spark, folder, "documents").select("lang", "text"))
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document a mix of the sources takes."""
     mixed = mix_sources(table(spark, folder, "documents").select("doc_id", "text", "source"))
