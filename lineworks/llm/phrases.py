@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lineworks.llm.staging import staged
-from lineworks.llm.words import chunks, words_of
+from lineworks.llm.words import CHUNK_BYTES, chunks, words_of
 
 IS_BREAK = np.zeros(256, bool)
 IS_BREAK[[*b".,;:!?", *range(10, 14)]] = True
@@ -19,7 +19,6 @@ IS_GAP = IS_BREAK.copy()
 IS_GAP[[9, 32]] = True
 LOWERED = np.arange(256, dtype=np.uint8)
 LOWERED[65:91] += 32
-CHUNK = 4 << 20
 MOST_WORDS = 4
 ROWS = 1 << 16
 SPACE, TAB = pa.scalar(" ", pa.large_string()), pa.scalar("\t", pa.large_string())
@@ -28,14 +27,14 @@ SPACE, TAB = pa.scalar(" ", pa.large_string()), pa.scalar("\t", pa.large_string(
 def cut_long(part: pa.RecordBatch) -> Iterator[tuple[pa.Array, pa.Array]]:
     """Texts and languages of ``part``; one text above the chunk size is cut where a piece ends."""
     texts, langs = part.column("text"), part.column("lang")
-    if len(part) > 1 or pc.binary_length(texts)[0].as_py() <= CHUNK:
+    if len(part) > 1 or pc.binary_length(texts)[0].as_py() <= CHUNK_BYTES:
         yield texts, langs
         return
     data = np.frombuffer(texts[0].as_buffer(), np.uint8)
     begin = 0
-    for at in [*range(CHUNK, len(data), CHUNK), len(data)]:
-        breaks = np.flatnonzero(IS_BREAK[data[at - CHUNK : at]]) if at < len(data) else [CHUNK - 1]
-        end = min(len(data), at - CHUNK + int(breaks[-1]) + 1) if len(breaks) else begin
+    for at in [*range(CHUNK_BYTES, len(data), CHUNK_BYTES), len(data)]:
+        breaks = np.flatnonzero(IS_BREAK[data[at - CHUNK_BYTES : at]]) if at < len(data) else [CHUNK_BYTES - 1]
+        end = min(len(data), at - CHUNK_BYTES + int(breaks[-1]) + 1) if len(breaks) else begin
         if end > begin:
             yield pa.array([data[begin:end].tobytes().decode()], pa.large_string()), langs
             begin = end
@@ -105,7 +104,7 @@ def counted(docs: DataFrame, count: Callable[[Running], Iterator[pa.RecordBatch]
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in chunks(batch, "text", CHUNK):
+            for part in chunks(batch, "text"):
                 for texts, langs in cut_long(part):
                     for rows in count(Running(texts, langs)):
                         for i in range(0, len(rows), ROWS):
