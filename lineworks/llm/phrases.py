@@ -128,11 +128,14 @@ def short_phrases(running: Running) -> Iterator[pa.RecordBatch]:
 def longer_phrases(pairs: pa.Array, triples: pa.Array) -> Callable[[Running], Iterator[pa.RecordBatch]]:
     """A count of all phrases that are one word longer than one of ``pairs`` or ``triples``."""
     starts_of_triples = pc.unique(pc.replace_substring_regex(triples, " [^ ]*$", ""))
+    either = pc.unique(pa.concat_arrays([pairs, starts_of_triples]))
+    words = pc.unique(pc.list_flatten(pc.split_pattern(pc.replace_substring_regex(either, r"^.*\t", ""), " ")))
 
     def count(running: Running) -> Iterator[pa.RecordBatch]:
-        all_words = np.arange(len(running.word))
-        yield running.count(running.around(running.among(all_words, 2, pairs), 3), 3)
-        begun = running.among(all_words, 2, starts_of_triples)
+        known = np.append(pc.is_in(running.vocabulary, words).to_numpy(zero_copy_only=False)[running.word], False)
+        begun = running.among(np.flatnonzero(known[:-1] & known[1:]), 2, either)
+        yield running.count(running.around(running.among(begun, 2, pairs), 3), 3)
+        begun = running.among(begun, 2, starts_of_triples)
         yield running.count(running.around(running.among(begun, 3, triples), 4), 4)
 
     return count
