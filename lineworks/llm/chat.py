@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import re
 from collections.abc import Callable
 from typing import NamedTuple
@@ -41,6 +40,18 @@ def read_turns(formatted: str) -> list[Turn]:
     return [Turn(unescaped(role), unescaped(text)) for role, text in TURN.findall(formatted)]
 
 
+def common_length(a: str, b: str) -> int:
+    """How many characters two texts have in common from the start, found by halving."""
+    low, high = 0, min(len(a), len(b))
+    while low < high:
+        middle = (low + high + 1) // 2
+        if a[low:middle] == b[low:middle]:
+            low = middle
+        else:
+            high = middle - 1
+    return low
+
+
 def locate_turns(render: Callable[[list[Turn]], str], turns: list[Turn]) -> tuple[str, list[tuple[int, int, int, int]], bool]:
     """The output for all turns, each turn's span and that of its text, and if history changed.
 
@@ -52,12 +63,12 @@ def locate_turns(render: Callable[[list[Turn]], str], turns: list[Turn]) -> tupl
     before, spans = render([]) if turns else "", []
     for i, turn in enumerate(turns):
         now = render(turns[: i + 1])
-        closing = 0 if now.startswith(before) else len(before) - len(os.path.commonprefix([before, now]))
+        closing = 0 if now.startswith(before) else len(before) - common_length(before, now)
         # A closing mark that moves to the new end is no change of history.
         if closing and (spans and len(before) - closing < spans[-1][3] or not now.endswith(before[len(before) - closing :])):
             return render(turns), [], True
         one, other = (render([*turns[:i], Turn(turn.role, letter)]) for letter in "xy")
-        start = len(os.path.commonprefix([one, other]))
+        start = common_length(one, other)
         spans.append((len(before) - closing, len(now), start, len(now) - (len(one) - start - 1)))
         before = now
     return before, spans, False

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from lineworks.llm.chat import format_conversations, read_turns, unescaped
 from lineworks.llm.fitting import fit_documents
 from lineworks.llm.licenses import scan_licenses
-from lineworks.llm.mixing import mix_sources
+from lineworks.llm.mixing import mix_sources, word_count
 from lineworks.llm.packing import pack_documents
 from lineworks.llm.phrases import mine_phrases
 from lineworks.llm.quality import judge_quality
 from lineworks.llm.sharding import assign_shards
 from lineworks.llm.simhash import near_copies
+from lineworks.llm.staging import staged
 from lineworks.llm.substrings import remove_repeated_passages
 from lineworks.llm.toxicity import learn_weights, toxicity
 from lineworks.llm.vectors import near_vectors
@@ -91,7 +92,8 @@ def fixed_phrases(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document a mix of the sources takes."""
-    mixed = mix_sources(table(spark, folder, "documents").select("doc_id", "text", "source"))
+    docs = table(spark, folder, "documents")
+    mixed = mix_sources(staged(docs.select("doc_id", "source", word_count(F.col("text")).alias("words"))), size_col="words")
     return mixed.select(
         "doc_id", "mix.size", "mix.source_size", "mix.target", (F.col("mix.size") * F.col("mix.copies")).alias("taken")
     )

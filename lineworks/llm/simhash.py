@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from itertools import accumulate, combinations
+from itertools import accumulate, chain, combinations
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from lineworks.llm.staging import staged
 
 BITS = 64
 LEAF = 8
-SMALL_GROUP = 32
+MOST_CODES = 1 << 15
 
 
 def fingerprint(text: bytes, shingle: int, seed: int = 42, piece: int = 1 << 16) -> int:
@@ -116,12 +117,7 @@ def group_labels(codes: np.ndarray, group: np.ndarray, most: int) -> np.ndarray:
     label = np.arange(len(codes))
     starts = np.flatnonzero(np.r_[True, group[1:] != group[:-1]])
     sizes = np.diff(np.r_[starts, len(codes)])
-    size = np.repeat(sizes, sizes)
-    for step in range(1, min(SMALL_GROUP, sizes.max(initial=1))):
-        a = np.flatnonzero((size[:-step] <= SMALL_GROUP) & (group[:-step] == group[step:]))
-        a = a[np.bitwise_count(codes[a] ^ codes[a + step]) <= most]
-        join_labels(label, a, a + step)
-    for start, n in zip(starts[sizes > SMALL_GROUP], sizes[sizes > SMALL_GROUP]):
+    for start, n in zip(starts[sizes > 1], sizes[sizes > 1]):
         own = codes[start : start + n]
         index, labels = GrayIndex(own), np.arange(n)
         for i in range(0, n, 1024):
@@ -159,16 +155,33 @@ def _links(most: int):
     return links
 
 
-def keys(code: Column, most: int) -> Column:
-    """Parts of a code such that two codes that differ in ``most`` bits at most share one.
+def keys(code: Column, most: int, bits: int) -> Column:
+    """Parts of ``bits`` bits of a code such that two codes that differ in ``most`` share one.
 
-    The bits are cut into most + 2 blocks; the differences leave two blocks alone at least.
+    The bits are cut into ``most`` + 1 blocks, of which the differences leave one alone.  If a
+    block is shorter than a part, there are more blocks, and a part comes from several.
     """
-    edges = [i * BITS // (most + 2) for i in range(most + 3)]
-    blocks = [((1 << b) - 1) ^ ((1 << a) - 1) for a, b in zip(edges, edges[1:])]
-    masks = [x | y for x, y in combinations(blocks, 2)]
-    signed = [m - (1 << BITS) if m >> (BITS - 1) else m for m in masks]
-    return F.array(*[F.xxhash64(F.lit(i), code.bitwiseAND(F.lit(m))) for i, m in enumerate(signed)])
+    together = next(n for n in range(1, BITS) if BITS // (most + n) * n >= bits)
+    edges = [i * BITS // (most + together) for i in range(most + together + 1)]
+    parts = combinations([range(a, b) for a, b in zip(edges, edges[1:])], together)
+    masks = {sum(1 << bit for bit in list(chain(*part))[:bits]) for part in parts}
+    signed = [m - (1 << BITS) if m >> (BITS - 1) else m for m in sorted(masks)]
+    return F.array(*[F.xxhash64(F.lit(m), code.bitwiseAND(F.lit(m))) for m in signed])
+
+
+def grouped(codes: DataFrame, most: int) -> DataFrame:
+    """``key``, ``fingerprint`` and ``node``: each code once for each of its keys.
+
+    Keys have as many bits as it takes to keep groups at ``MOST_CODES`` codes or below, so an
+    index fits into a task and is worth its while at any size of the table.
+    """
+    bits = max(0, math.ceil(math.log2(max(1, 1.5 * codes.count() / MOST_CODES))))
+    while True:
+        keyed = codes.select(F.explode(keys(F.col("fingerprint"), most, bits)).alias("key"), "fingerprint", "node")
+        largest = keyed.groupBy("key").count().agg(F.max("count")).first()[0] or 0
+        if largest <= MOST_CODES or bits >= BITS // 2:
+            return keyed
+        bits += max(1, math.ceil(math.log2(largest / MOST_CODES)))
 
 
 def near_copies(
@@ -189,8 +202,7 @@ def near_copies(
     """
     marked = staged(docs.select(F.col(id_col).alias(id_col), fingerprints(F.col(text_col), shingle).alias("fingerprint")))
     codes = staged(marked.groupBy("fingerprint").agg(F.min(id_col).alias("node")))
-    keyed = codes.where("node is not null").select(F.explode(keys(F.col("fingerprint"), most)).alias("key"), "fingerprint", "node")
-    links = keyed.repartition("key").sortWithinPartitions("key").mapInArrow(_links(most), "a long, b long")
+    links = grouped(codes.where("node is not null"), most).repartition("key").sortWithinPartitions("key").mapInArrow(_links(most), "a long, b long")
     found = codes.join(connected_components(links), "node", "left")
     found = found.select("fingerprint", F.coalesce("component", "node").alias("component_id"))
     return marked.join(found, "fingerprint").select(id_col, "fingerprint", "component_id")

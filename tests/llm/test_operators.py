@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -18,9 +19,9 @@ from lineworks.llm.licenses import scan_licenses
 from lineworks.llm.license_texts import LICENSES
 from lineworks.llm.mixing import mix_sources, repeated
 from lineworks.llm.packing import cutting_stock, pack_documents, token_ids
-from lineworks.llm.quality import judge_quality
+from lineworks.llm.quality import judge_quality, repeats
 from lineworks.llm.sharding import assign_shards, permuted
-from lineworks.llm.simhash import GrayIndex, near_copies
+from lineworks.llm.simhash import BITS, GrayIndex, group_labels, grouped, near_copies
 from lineworks.llm.substrings import remove_repeated_passages
 from lineworks.llm.toxicity import learn_weights, toxicity
 from lineworks.llm.vectors import near_vectors
@@ -78,6 +79,23 @@ def test_longest_repeat_is_limited(spark):
     assert {r.doc_id: (r["quality"].kept, r["quality"].longest_repeat) for r in judge_quality(df).collect()} == {1: (False, 110), 2: (True, 0)}
 
 
+def test_long_passages_that_return_are_rejected(spark):
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choices("abcdefgh", k=9))
+    phrase, passage = (" ".join(word() for _ in range(n)) for n in (6, 14))
+    mixed = lambda part, times: " ".join(f"{part} {' '.join(word() for _ in range(150 // times))}" for _ in range(times))
+    rows = [(1, mixed(passage, 2)), (2, mixed(phrase, 4)), (3, mixed(passage, 1))]  # 28, 24 and no words in repeats
+    got = {r.doc_id: r["quality"] for r in judge_quality(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {i: (q.n_repeat_words, q.base_failed, q.kept) for i, q in got.items()} == {1: (28, False, False), 2: (24, False, True), 3: (0, False, True)}
+
+
+def test_memory_of_a_long_repetitive_text_is_limited():
+    tracemalloc.start()
+    start, length = repeats(np.ones(400_000, np.uint64), 5)
+    assert (len(start), length.max()) == (399_996, 399_999) and tracemalloc.get_traced_memory()[1] < 200 * 400_000
+    tracemalloc.stop()
+
+
 def test_repeated_passages_match_brute_force(docs, nothing):
     rows = sorted((r for r in docs.collect() if r.doc_id is not None), key=lambda r: r.doc_id)
     first: dict[tuple, int] = {}
@@ -127,6 +145,33 @@ def test_gray_index_finds_all_within_the_limit():
     assert found == set(zip(*(x.tolist() for x in wanted)))
 
 
+def test_groups_are_searched_with_the_index(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    codes = rng.integers(0, 1 << 64, 50, np.uint64)[rng.integers(0, 50, 300)] ^ (np.uint64(1) << rng.integers(0, 64, 300).astype(np.uint64))
+    searched, within = [], GrayIndex.within
+    monkeypatch.setattr(GrayIndex, "within", lambda *a: searched.append(len(a[1])) or within(*a))
+    group = np.repeat([1, 2, 3], [1, 2, 297])
+    label, near = group_labels(codes, group, 3), np.bitwise_count(codes[:, None] ^ codes) <= 3
+    want = np.arange(300)
+    for _ in range(300):
+        want = np.array([want[(group == group[i]) & near[i]].min() for i in range(300)])
+    assert label.tolist() == want.tolist() and searched == [2, 297]
+
+
+@pytest.mark.parametrize("limit", [40, 700])
+def test_codes_within_the_limit_share_a_group(spark, monkeypatch, limit):
+    monkeypatch.setattr("lineworks.llm.simhash.MOST_CODES", limit)
+    rng = random.Random(limit)
+    codes = [rng.getrandbits(BITS) for _ in range(500)]
+    codes += [c ^ sum(1 << b for b in rng.sample(range(BITS), 3)) for c in codes]
+    rows = [(c - (1 << BITS) if c >> 63 else c, i) for i, c in enumerate(codes)]
+    groups = defaultdict(set)
+    for r in grouped(spark.createDataFrame(rows, "fingerprint long, node long"), 3).collect():
+        groups[r.key].add(r.node)
+    assert max(map(len, groups.values())) <= limit
+    assert all(any({i, i + 500} <= g for g in groups.values()) for i in range(500))
+
+
 def test_components_of_long_paths_and_empty_graphs(spark):
     links = [(i, i + 1) for i in range(40) if i != 20] + [(100, 100), (None, 3)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
@@ -219,19 +264,19 @@ def test_templates_that_change_earlier_turns_are_detected():
 
 
 def test_packing_is_whole_gapless_and_full(docs, nothing):
-    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     rows, pieces, sequences = {r.doc_id: r.text for r in docs.collect()}, defaultdict(list), defaultdict(list)
-    for r in pack_documents(docs, ranks=ranks, length=256).collect():
+    for r in pack_documents(docs, vocabulary=vocabulary, length=256).collect():
         pieces[r.doc_id].append(r)
         sequences[r.sequence_id].append((r.offset, r.length))
         assert zlib.crc32(r.ids) == r.ids_crc32 and len(r.ids) == 4 * r.length
     for i, text in rows.items():
         ids = b"".join(r.ids for r in sorted(pieces[i], key=lambda r: r.start))
-        assert np.frombuffer(ids, "<u4").tolist() == [*token_ids(text or "", ranks).tolist(), 1]
+        assert np.frombuffer(ids, "<u4").tolist() == [*token_ids(text or "", vocabulary).tolist(), 1]
     for spans in sequences.values():
         spans.sort()
         assert [a for a, _ in spans] == [sum(n for _, n in spans[:i]) for i in range(len(spans))] and sum(n for _, n in spans) <= 256
-    assert pack_documents(nothing, ranks=ranks).count() == 0
+    assert pack_documents(nothing, vocabulary=vocabulary).count() == 0
 
 
 def test_cutting_stock_meets_demand_with_little_waste():
@@ -276,6 +321,22 @@ def test_source_mix_reaches_targets(spark, docs, nothing):
     assert mix_sources(docs.drop("mix")).count() == docs.count() and mix_sources(nothing).count() == 0
 
 
+def test_few_long_documents_still_meet_the_target(spark):
+    rng = random.Random(2)
+    rows = [(i, rng.choice([3, 40, 900]), f"s{i % 5}") for i in range(300)]
+    mixed = mix_sources(spark.createDataFrame(rows, "doc_id long, words int, source string"), size_col="words")
+    of_source = mixed.groupBy("source").agg(F.sum(F.expr("mix.size * mix.copies")).alias("taken"), F.first("mix.target").alias("target"))
+    assert all(abs(r.taken - r.target) <= 0.02 * r.target for r in of_source.collect())
+
+
+def test_given_notices_are_found_however_they_begin(spark):
+    rows = [(1, "a text\nUse  FREELY!\n"), (2, "use freely they say"), (3, "Programme use, freely.")]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    notices = {"Free": ("Use freely.",), "Other": ("program use freely",)}
+    got = {r.doc_id: r["license"].notices for r in scan_licenses(df, notices=notices, licenses={}).collect()}
+    assert got == {1: ["Free"], 2: [], 3: ["Other"]}
+
+
 def test_licenses_match_in_other_dress(spark):
     mit = LICENSES["MIT"][1].replace("sublicense", "sub-license").replace('"', "“").upper()
     rows = [
