@@ -8,6 +8,8 @@ task first and only one partial row per task and key is shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,11 +41,11 @@ def lender_counts_clean(lines: DataFrame) -> DataFrame:
     return lines.select(list_key(line).alias("loan_id"), clean_member_count(line).alias("total_lenders"))
 
 
-def lender_list_members(lines: DataFrame) -> DataFrame:
-    """One ``(loan_id, lender)`` row per cleaned, non-empty name; the key is trimmed."""
+def lender_list_members(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One ``(loan_id, lender)`` row per cleaned, non-empty name, with the ``keep`` columns; the key is trimmed."""
     line = F.col("line")
     return lines.select(
-        trimmed_key(line).alias("loan_id"), F.explode(clean_members(line)).alias("lender")
+        trimmed_key(line).alias("loan_id"), F.explode(clean_members(line)).alias("lender"), *keep
     )
 
 

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,33 +26,44 @@ def ends_inside_quotes(line: str, inside: bool = False) -> bool:
     return False
 
 
-def joined_lines(rejected: list[dict]) -> Iterator[dict]:
-    """For each of some consecutive rejected lines: the text to repair it from, and its number of lines.
+def joined_lines(rejected: Iterable[dict]) -> Iterator[dict]:
+    """For each rejected line, in order: the text to repair it from, and its number of lines.
 
-    That is the line itself in the older layout, or else as many lines as its open quote
-    needs.  Lines that nothing could be made of are left out.
+    That is the line itself in the older layout, or else as many consecutive lines as its open
+    quote needs.  Lines that nothing could be made of are left out.  Lines are held only while
+    a quote is open.
     """
-    for i, row in enumerate(rejected):
-        end, inside = i + 1, not row["older"] and ends_inside_quotes(row["line"])
-        while inside and end < len(rejected):
-            inside = ends_inside_quotes(rejected[end]["line"], True)
-            end += 1
-        if row["older"] or end > i + 1 and not inside:
-            text = "\n".join(r["line"] for r in rejected[i:end])
-            yield {"file": row["file"], "line_no": row["line_no"], "lines": end - i, "line": text}
+    held: list[dict] = []  # consecutive lines from the first whose quote is still open
+    for row in rejected:
+        if held and (row["file"], row["line_no"]) != (held[-1]["file"], held[-1]["line_no"] + 1):
+            yield from _repairs(held, closed=False)
+            held = []
+        if held and not ends_inside_quotes(row["line"], True):
+            yield from _repairs([*held, row], closed=True)
+            held = []
+        row["open"] = not row["older"] and ends_inside_quotes(row["line"])
+        if held or row["open"]:
+            held.append(row)
+        elif row["older"] and not row.get("told"):
+            yield from _repairs([row], closed=False)
+    yield from _repairs(held, closed=False)
+
+
+def _repairs(lines: list[dict], closed: bool) -> Iterator[dict]:
+    """Repairs that begin in ``lines``; the last one closes the open quotes if ``closed``."""
+    for i, row in enumerate(lines):
+        ends = i + 1 if row["older"] else len(lines) if closed and row.get("open") else i
+        if ends > i:
+            row["told"] = True
+            yield {"file": row["file"], "line_no": row["line_no"], "lines": ends - i, "line": "\n".join(r["line"] for r in lines[i:ends])}
 
 
 def _join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows sorted by file and line number; one run of consecutive lines is held at a time."""
+    """The repairs of rows sorted by file and line number, in batches."""
     schema = pa.schema([("file", pa.string()), ("line_no", pa.int64()), ("lines", pa.int64()), ("line", pa.string())])
-    run: list[dict] = []
-    for batch in batches:
-        for row in batch.to_pylist():
-            if run and (row["file"], row["line_no"]) != (run[-1]["file"], run[-1]["line_no"] + 1):
-                yield pa.RecordBatch.from_pylist(list(joined_lines(run)), schema)
-                run = []
-            run.append(row)
-    yield pa.RecordBatch.from_pylist(list(joined_lines(run)), schema)
+    rows = joined_lines(row for batch in batches for row in batch.to_pylist())
+    while some := list(islice(rows, 1000)):
+        yield pa.RecordBatch.from_pylist(some, schema)
 
 
 def _take_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

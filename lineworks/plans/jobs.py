@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 from lineworks.functions.text import format_lender_line, format_loan_line
 from lineworks.functions.lists import list_key, member_count
+from lineworks.operators.activity import lender_day_sketches
+from lineworks.operators.history import version_starts
 from lineworks.operators.lists import lender_list_members
 from lineworks.operators.merge import LOAN_VALUE_COLUMNS, latest_per_id, replace_ids
 from lineworks.operators.parse import (
@@ -35,7 +37,7 @@ from lineworks.operators.parse import (
 from lineworks.operators.places import place_summary, with_places
 from lineworks.operators.repair import repaired_loans, still_rejected
 from lineworks.schema import LENDER_COUNT_TABLE_SCHEMA, LOAN_LAYOUT, LOAN_TABLE_SCHEMA, PLACE_FIELDS, RecordLayout
-from lineworks.sinks.tables import append_to_table, ensure_database, qualified, replace_table_rows, table_exists
+from lineworks.sinks.tables import append_to_table, put_table_rows, qualified, replace_table_rows, table_exists
 from lineworks.session import ensure_checkpoint_dir
 from lineworks.sinks.text import write_text
 from lineworks.sources.files import drop_first_line_of_files, read_text, tag_splits
@@ -193,16 +195,6 @@ def add_places_to_table(spark: SparkSession, loan_lines: DataFrame, dataset: str
     return table
 
 
-PLACE_SUMMARY_SCHEMA = {
-    "country_code": "STRING",
-    "sector_name": "STRING",
-    "loans": "BIGINT",
-    "funded_total": "DOUBLE",
-    "loan_total": "DOUBLE",
-    "lenders": "BIGINT",
-}
-
-
 def publish_place_summary(
     spark: SparkSession, loan_lines: DataFrame, lender_lines: DataFrame, project: str, dataset: str, table_name: str
 ) -> str:
@@ -215,21 +207,35 @@ def publish_place_summary(
     exported = clean_loans_with_source(data_lines(loan_lines), more=PLACE_FIELDS)
     latest = latest_per_id(exported, [*LOAN_VALUE_COLUMNS, *PLACE_FIELDS]).checkpoint()
     summary = place_summary(latest, lender_list_members(data_lines(lender_lines)))
-    dataset = f"{project}.{dataset}"
-    table = qualified(dataset, table_name)
-    if table_exists(spark, table):
-        replace_table_rows(summary, spark.read.table(table), table)
-    else:
-        append_to_table(summary, dataset, table_name, PLACE_SUMMARY_SCHEMA)
-    return table
+    return put_table_rows(summary, f"{project}.{dataset}", table_name)
 
 
 def repair_rejected_loans(spark: SparkSession, loan_lines: DataFrame, dataset: str, table_name: str) -> DataFrame:
     """The loans recovered from rejected lines; the lines that stay rejected become the quarantine table's rows."""
     ensure_checkpoint_dir(spark)
-    ensure_database(spark, dataset)
     lines = data_lines(loan_lines)
     repaired = repaired_loans(lines).checkpoint()
-    left = still_rejected(loan_quarantine(lines), repaired)
-    left.write.format("parquet").mode("overwrite").saveAsTable(qualified(dataset, table_name))
+    put_table_rows(still_rejected(loan_quarantine(lines), repaired), dataset, table_name)
     return repaired
+
+
+def add_loan_versions(spark: SparkSession, loan_lines: DataFrame, dataset: str, table_name: str) -> str:
+    """Append the versions of loans that newly landed exports bring to a history table.
+
+    See ``lineworks.operators.history`` for how to read it.  Exports are to be added in the
+    order of their arrival; adding some again changes nothing.
+    """
+    table = qualified(dataset, table_name)
+    history = spark.read.table(table) if table_exists(spark, table) else None
+    starts = version_starts(clean_loans_with_source(data_lines(loan_lines)), history)
+    return append_to_table(starts, dataset, table_name, {"loan_id": "STRING", "valid_from": "TIMESTAMP", **LOAN_TABLE_SCHEMA})
+
+
+def add_lender_days(spark: SparkSession, lender_lines: DataFrame, dataset: str, table_name: str) -> str:
+    """Append one sketch of the active lenders per day on which the given lender lists landed.
+
+    ``lineworks.operators.activity.lenders_in_spans`` answers from the table alone.  Adding
+    lists again, or the rest of a day's lists later, keeps the numbers right.
+    """
+    members = lender_list_members(data_lines(lender_lines), ["landed_at"])
+    return append_to_table(lender_day_sketches(members), dataset, table_name, {"day": "DATE", "lenders": "BINARY"})

@@ -20,16 +20,18 @@ from pyspark.sql import functions as F
 from lineworks.functions.csv import csv_fields
 from lineworks.functions.numbers import is_number
 from lineworks.functions.text import format_lender_line, format_loan_line
-from lineworks.operators import lists, parse, summaries
+from lineworks.operators import activity, deliveries, lists, parse, summaries
 from lineworks.operators import merge
 from lineworks.operators.conform import conform_to_schema as conform
 from lineworks.operators.joins import loans_with_lender_totals as join_lender_totals
 from lineworks.operators.joins import loans_without_lender_list as join_loans_without_lists
 from lineworks.operators import rows as user_rows
 from lineworks.operators.rows import compose
-from lineworks.schema import LOAN_LAYOUT
-from lineworks.sinks.tables import ensure_database, qualified
+from lineworks.schema import LOAN_LAYOUT, POSTED_TIME_FIELD
+from lineworks.sinks.tables import put_table_rows
+from lineworks.session import ensure_checkpoint_dir
 from lineworks.sources.tables import all_lines, data_lines
+from lineworks.streaming.traffic import utc_hour
 
 
 log = logging.getLogger("lineworks.alerts")
@@ -95,10 +97,7 @@ def loan_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_loan_quarantine(spark: SparkSession, tables_dir: str, dataset: str, table_name: str) -> DataFrame:
     """Write the rejected loan lines to a quarantine table (replacing it) and read it back."""
-    ensure_database(spark, dataset)
-    name = qualified(dataset, table_name)
-    loan_quarantine(spark, tables_dir).write.format("parquet").mode("overwrite").saveAsTable(name)
-    return spark.read.table(name)
+    return spark.read.table(put_table_rows(loan_quarantine(spark, tables_dir), dataset, table_name))
 
 
 def parse_errors_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -184,6 +183,17 @@ def lender_loan_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lists.lender_loan_reach(lender_data_lines(spark, tables_dir))
 
 
+def lender_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month in which lenders began and per later month: how many of them joined a further loan."""
+    return activity.lender_retention(lists.lender_list_members(lender_data_lines(spark, tables_dir), ["landed_at"]))
+
+
+def lenders_funding_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of lenders who share at least 3 loans and a fifth of all that either is on."""
+    ensure_checkpoint_dir(spark)
+    return activity.lenders_funding_together(lender_list_members(spark, tables_dir).distinct().checkpoint())
+
+
 # Both feeds and the warehouse ----------------------------------------------------
 
 
@@ -195,6 +205,23 @@ def export_feed_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gaps
 
 
+def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files of either feed that repeat the content of an earlier one, and which."""
+    loans, lenders = (deliveries.duplicate_deliveries(all_lines(table(spark, tables_dir, name))) for name in ("loan_lines", "lender_lines"))
+    return loans.select(F.lit("loans").alias("feed"), "*").unionByName(lenders.select(F.lit("lenders").alias("feed"), "*"))
+
+
+def posting_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loans posted per hour, the usual number for that hour of the week, and alerts, which are logged too."""
+    ensure_checkpoint_dir(spark)
+    loans = parse.clean_loans_with_source(loan_data_lines(spark, tables_dir), more={"posted_time": POSTED_TIME_FIELD})
+    postings = loans.select(utc_hour(F.col("posted_time")).alias("posted_hour"), "loan_id").where("posted_hour is not null")
+    hours = activity.posting_anomalies(postings).checkpoint()
+    for hour in hours.where("alert is not null").toLocalIterator():
+        log.warning("%s posting: %d loans in the hour from %s UTC, usually %.1f", hour.alert, hour.loans, hour.posted_hour, hour.usual)
+    return hours
+
+
 def reconcile_loan_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loans that the warehouse table lacks, has with other values than last exported, or has alone."""
     return merge.reconcile(clean_loans_with_source(spark, tables_dir), table(spark, tables_dir, "loan_table"))
@@ -239,13 +266,21 @@ def record_problems(row: dict[str, Any]) -> Iterator[tuple[str, int, str, str |
 
 
 def flat_map_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each problem of each rejected loan line: none, one or several rows for a line."""
-    lines = loan_data_lines(spark, tables_dir).select("file", "line_no", csv_fields(F.col("line")).alias("fields"))
-    checked = lines.withColumns({
-        "funded_ok": is_number(F.get("fields", F.lit(5))),
-        "loan_ok": is_number(F.get("fields", F.lit(6))),
-    })
-    return user_rows.flat_map_rows(checked, record_problems, "file string, line_no long, problem string, detail string")
+    """Each problem of each rejected loan line: one or several rows for a line.
+
+    Only the rejected lines reach the Python function.
+    """
+    checked = parse.validate_records(loan_data_lines(spark, tables_dir), keep=["file", "line_no", "line"])
+    rejected = parse.rejected_records(checked, ["file", "line_no", "line"])
+    fields = csv_fields(F.col("line"))
+    problems = rejected.select(
+        "file",
+        "line_no",
+        fields.alias("fields"),
+        is_number(F.get(fields, F.lit(5))).alias("funded_ok"),
+        is_number(F.get(fields, F.lit(6))).alias("loan_ok"),
+    )
+    return user_rows.flat_map_rows(problems, record_problems, "file string, line_no long, problem string, detail string")
 
 
 def python_plain_decimal(x: float | None) -> str | None:

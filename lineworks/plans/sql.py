@@ -291,3 +291,68 @@ LENDER_COUNTS_TO_TEXT_SQL = (
     f"SELECT 'loan_id: ' || loan_id || ' total_lenders: ' || CAST(total_lenders AS VARCHAR) AS line "
     f"FROM ({LENDER_COUNTS_SQL})"
 )
+
+LOAN_VERSIONS_SQL = (
+    f"WITH new AS ({CLEAN_LOANS_WITH_SOURCE_SQL}), "
+    "arrivals AS (SELECT * FROM new QUALIFY row_number() OVER (PARTITION BY loan_id, landed_at ORDER BY file DESC, line_no DESC) = 1), "
+    "marked AS (SELECT *, row_number() OVER w = 1 OR funded_amount IS DISTINCT FROM lag(funded_amount) OVER w "
+    "OR loan_amount IS DISTINCT FROM lag(loan_amount) OVER w OR status IS DISTINCT FROM lag(status) OVER w AS starts "
+    "FROM arrivals WINDOW w AS (PARTITION BY loan_id ORDER BY landed_at)) "
+    "SELECT loan_id, landed_at AS valid_from, lead(landed_at) OVER (PARTITION BY loan_id ORDER BY landed_at) AS valid_to, "
+    "funded_amount, loan_amount, status FROM marked WHERE starts"
+)
+
+_MEMBERS_SQL = f"{_LENDER_DATA} SELECT trim(p[1]) AS loan_id, landed_at, unnest({_CLEAN_PIECES}) AS lender FROM pieces"
+
+LENDERS_FUNDING_TOGETHER_SQL = (
+    f"WITH members AS (SELECT DISTINCT loan_id, lender FROM ({_MEMBERS_SQL})), "
+    "sizes AS (SELECT lender, count(*) AS n FROM members GROUP BY 1 HAVING count(*) >= 3), "
+    "often AS (SELECT members.* FROM members JOIN sizes USING (lender)), shared AS (SELECT a.lender AS lender_a, b.lender AS lender_b, count(*)::BIGINT AS shared_loans "
+    "FROM often a JOIN often b ON a.loan_id = b.loan_id AND a.lender < b.lender GROUP BY 1, 2 HAVING count(*) >= 3) "
+    "SELECT lender_a, lender_b, shared_loans, (x.n + y.n - shared_loans)::BIGINT AS either_loans, "
+    "shared_loans / (x.n + y.n - shared_loans) AS similarity FROM shared "
+    "JOIN sizes x ON x.lender = lender_a JOIN sizes y ON y.lender = lender_b WHERE 5 * shared_loans >= x.n + y.n - shared_loans"
+)
+
+LENDER_RETENTION_SQL = (
+    f"WITH joined AS (SELECT loan_id, lender, min(landed_at) AS first_at FROM ({_MEMBERS_SQL}) GROUP BY 1, 2), "
+    "months AS (SELECT DISTINCT lender, CAST(date_trunc('month', timezone('UTC', first_at)) AS DATE) AS month FROM joined), "
+    "began AS (SELECT lender, min(month) AS cohort_month FROM months GROUP BY 1), "
+    "sizes AS (SELECT cohort_month, count(*)::BIGINT AS cohort_size FROM began GROUP BY 1) "
+    "SELECT cohort_month, date_diff('month', cohort_month, month)::BIGINT AS months_later, count(*)::BIGINT AS lenders, "
+    "any_value(cohort_size) AS cohort_size FROM months JOIN began USING (lender) JOIN sizes USING (cohort_month) GROUP BY 1, 2"
+)
+
+#: Exact numbers, from which those of the sketches may differ by 5%.
+DISTINCT_LENDERS_SQL = (
+    f"WITH active AS (SELECT DISTINCT CAST(timezone('UTC', landed_at) AS DATE) AS day, lender FROM ({_MEMBERS_SQL})), "
+    "days AS (SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM active) "
+    "SELECT d.day, count(DISTINCT lender) FILTER (a.day = d.day)::DOUBLE AS lenders_1d, "
+    "count(DISTINCT lender) FILTER (a.day > d.day - 7)::DOUBLE AS lenders_7d, count(DISTINCT lender)::DOUBLE AS lenders_30d "
+    "FROM days d LEFT JOIN active a ON a.day BETWEEN d.day - 29 AND d.day GROUP BY 1"
+)
+
+POSTING_ANOMALIES_SQL = (
+    f"WITH hours AS (SELECT posted_hour, count(DISTINCT loan_id)::BIGINT AS loans FROM ({_from_parsed('')}"
+    "SELECT c0 AS loan_id, date_trunc('hour', try_strptime(fields[19], '%Y-%m-%dT%H:%M:%SZ')) AS posted_hour FROM parsed "
+    "WHERE ok AND regexp_full_match(fields[19], '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z')) "
+    "WHERE posted_hour IS NOT NULL GROUP BY 1), "
+    "every AS (SELECT unnest(generate_series(min(posted_hour), max(posted_hour), INTERVAL 1 HOUR)) AS posted_hour, min(posted_hour) AS first FROM hours), "
+    "filled AS (SELECT e.*, coalesce(loans, 0)::BIGINT AS loans FROM every e LEFT JOIN hours USING (posted_hour)), "
+    "past AS (SELECT f.posted_hour, f.loans, list(p.loans) AS numbers, median(p.loans) AS usual FROM filled f LEFT JOIN filled p "
+    "ON epoch(f.posted_hour) - epoch(p.posted_hour) BETWEEN 1 AND 8 * 604800 AND (epoch(f.posted_hour) - epoch(p.posted_hour)) % 604800 = 0 "
+    "AND f.posted_hour >= f.first + INTERVAL 56 DAY GROUP BY 1, 2), "
+    "spread AS (SELECT *, greatest(1, list_median(list_transform(numbers, lambda n: abs(n - usual)))) AS spread FROM past), "
+    "judged AS (SELECT posted_hour, loans, usual::DOUBLE AS usual, CASE WHEN loans - usual > 5 * spread THEN 'high' "
+    "WHEN usual - loans > 5 * spread THEN 'low' END AS alert FROM spread) SELECT * FROM judged WHERE loans > 0 OR alert IS NOT NULL"
+)
+
+_CONTENTS_SQL = (
+    "SELECT '{0}' AS feed, file, min(landed_at) AS landed_at, count(*)::BIGINT AS lines, "
+    "list((line_no, regexp_replace(line, '\\r$', '')) ORDER BY line_no) AS content FROM {1} GROUP BY file HAVING max(line_no) > 1"
+)
+DUPLICATE_DELIVERIES_SQL = (
+    f"WITH files AS ({_CONTENTS_SQL.format('loans', 'loan_lines')} UNION ALL {_CONTENTS_SQL.format('lenders', 'lender_lines')}), "
+    "firsts AS (SELECT *, first_value(file) OVER (PARTITION BY feed, content ORDER BY landed_at, file) AS original FROM files) "
+    "SELECT feed, file, landed_at, original, lines FROM firsts WHERE file <> original"
+)

@@ -40,6 +40,10 @@ REFERENCE_SQL = {
     "map_rows": S.LOANS_TO_TEXT_SQL,
     "compose_transforms": S.CLEAN_LOANS_SQL,
     "export_feed_gaps": S.EXPORT_FEED_GAPS_SQL,
+    "posting_anomalies": S.POSTING_ANOMALIES_SQL,
+    "duplicate_deliveries": S.DUPLICATE_DELIVERIES_SQL,
+    "lender_retention": S.LENDER_RETENTION_SQL,
+    "lenders_funding_together": S.LENDERS_FUNDING_TOGETHER_SQL,
     "reconcile_loan_table": S.RECONCILE_LOAN_TABLE_SQL,
 }
 

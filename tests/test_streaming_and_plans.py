@@ -143,6 +143,27 @@ def test_a_failed_rewrite_leaves_the_table_as_it_was(spark, tmp_path):
     assert spark.read.table(name).count() == 2
 
 
+def test_rows_that_arrive_during_the_change_of_folder_are_kept(spark, tmp_path, monkeypatch):
+    rows = spark.createDataFrame([("1", 1.0)], "loan_id string, loan_amount double")
+    name = append_to_table(rows, None, f"late_{tmp_path.name.replace('-', '_')}", dict(rows.dtypes), f"{tmp_path}/t")
+
+    class Arrival:  # stands in for the last step before the change
+        def findall(self, files: str) -> list:
+            spark.createDataFrame([("2", 2.0)], rows.schema).write.parquet(f"{table_location(spark, name)}/from-another-job")
+            return []
+
+    monkeypatch.setattr("lineworks.sinks.tables.STREAM_BATCH", Arrival())
+    old = spark.read.table(name)
+    replace_table_rows(old.withColumn("more", F.lit(5)), old, name)
+    assert sorted(tuple(r) for r in spark.read.table(name).collect()) == [("1", 1.0, 5), ("2", 2.0, None)]
+
+
+def test_only_rejected_lines_reach_the_user_function(spark, tables_dir):
+    plan = Q.flat_map_rows(spark, tables_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("MapInArrow") < plan.index("NOT coalesce(RLIKE")  # the number rule filters below it
+    assert Q.flat_map_rows(spark, tables_dir).select("file", "line_no").distinct().count() <= Q.count_parse_errors(spark, tables_dir).first()[0]
+
+
 def test_lines_that_are_not_utf8_load_and_count(spark, tmp_path):
     (tmp_path / "f.csv").write_bytes(b"header\n1,caf\xe9,en,d,x,1,2,funded\n2,caf\xe9,en\n")
     report = jobs.loans_to_text(spark, str(tmp_path / "f.csv"), str(tmp_path / "out"))
