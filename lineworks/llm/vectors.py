@@ -170,8 +170,8 @@ def meetings(placed: DataFrame, part_rows: int) -> DataFrame:
     groups = groups.withColumn("parts", F.sum("own").over(leaf))
     groups = groups.withColumn("start", F.sum("own").over(leaf.orderBy("group")) - F.col("own"))
     known = rows.where(apart).select("leaf", "home", F.col("home").alias("group"))
-    met = met.join(F.broadcast(known), ["leaf", "home"], "left").withColumn("group", F.coalesce("group", "leaf"))
-    met = met.join(F.broadcast(groups), ["leaf", "group"], "left").fillna({"own": 1, "parts": 1, "start": 0})
+    met = met.join(known, ["leaf", "home"], "left").withColumn("group", F.coalesce("group", "leaf"))
+    met = met.join(groups, ["leaf", "group"], "left").fillna({"own": 1, "parts": 1, "start": 0})
     met = met.withColumn("part", F.col("start") + F.pmod(F.xxhash64("node"), F.col("own")))
     others = F.filter(
         F.sequence(F.lit(0).cast("long"), F.col("parts") - 1),
@@ -201,7 +201,8 @@ def _compare(least: float):
         new = near & first_meetings(rows.column("leaves").combine_chunks(), leaf, linked)
         label = np.arange(len(linked))
         join_labels(label, *np.nonzero(near))
-        return pa.table({"a": node[linked], "b": node[linked][label], "links": (new @ size[linked]).astype(np.int64)})
+        digest = rows.column("digest").to_numpy()[linked]
+        return pa.table({"a": node[linked], "digest": digest, "b": node[linked][label], "links": (new @ size[linked]).astype(np.int64)})
 
     return compare
 
@@ -244,8 +245,8 @@ def near_vectors(
 
     Vectors link with others of their length only, and each length with more than
     ``leaf_rows`` vectors has a forest of its own.  Null and zero vectors and those with a
-    null or non-finite component link with nothing.  Rows with equal ids are vectors of their own that
-    share the id's component.  An empty table gives an empty result.
+    null or non-finite component link with nothing.  Rows with equal ids are vectors of their own,
+    with their own links, that share the id's component.  An empty table gives an empty result.
     """
     keyed = staged(vectors.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector"), vector_key(F.col(vector_col)).alias("key")))
     classes = staged(
@@ -263,11 +264,13 @@ def near_vectors(
     def leaves(batch: pa.Array) -> pa.Array:
         return leaf_lists(batch, forests)
 
-    placed = staged(distinct.select("node", "size", "vector", leaves("vector").alias("leaves")))
-    links = staged(meetings(placed, part_rows).groupBy("leaf", "one", "other").applyInArrow(_compare(least), "a long, b long, links long"))
+    digest = F.col("key.x").alias("digest")  # tells vectors of equal ids apart
+    placed = staged(distinct.select("node", "size", "vector", digest, leaves("vector").alias("leaves")))
+    links = meetings(placed, part_rows).groupBy("leaf", "one", "other")
+    links = staged(links.applyInArrow(_compare(least), "a long, digest long, b long, links long"))
 
-    counts = links.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
-    found = classes.join(counts, "node", "left").join(connected_components(links.select("a", "b")), "node", "left")
+    counts = links.groupBy(F.col("a").alias("node"), "digest").agg(F.sum("links").alias("links"))
+    found = classes.withColumn("digest", digest).join(counts, ["node", "digest"], "left").join(connected_components(links.select("a", "b")), "node", "left")
     found = found.select("key", "size", "links", F.coalesce("component", "node").alias("component"))
     component = F.coalesce("component", "id")
     return keyed.join(found, "key", "left").select(

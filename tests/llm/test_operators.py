@@ -224,6 +224,15 @@ def test_vectors_of_every_length_are_linked(spark):
     assert [got[i] for i in (100, 101, 102)] == [(1, 100), (1, 100), (0, 102)]
 
 
+def test_vectors_of_equal_ids_have_links_of_their_own(spark):
+    rng = np.random.default_rng(7)
+    a, b = np.linalg.qr(rng.standard_normal((12, 12)))[0][:2]
+    rows = [(1, a), (1, b), (2, 0.9 * a + 0.01 * b), (3, b + 0.1 * a), (4, b - 0.1 * a), (5, b), (None, a)]
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in rows], "vec_id long, embedding array<double>")
+    got = Counter((r.vec_id, r.n_links, r.component_id) for r in near_vectors(df).collect())
+    assert got == Counter([(1, 2, 1), (1, 3, 1), (2, 2, 1), (3, 3, 1), (4, 3, 1), (5, 3, 1), (None, 2, 1)])
+
+
 def test_toxicity_separates_held_out_texts(spark):
     rng = random.Random(5)  # invented words stand for insults
     rows = []
