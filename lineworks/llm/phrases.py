@@ -87,7 +87,7 @@ class Running:
     def count(self, starts: np.ndarray, size: int) -> pa.RecordBatch:
         """How often each phrase of ``size`` words begins at one of ``starts``."""
         which, lang, text = self.phrases(starts, size)
-        return count_rows(lang, text, size, np.bincount(which, minlength=len(text)))
+        return count_rows(lang, text, np.bincount(which, minlength=len(text)))
 
     def around(self, starts: np.ndarray, size: int) -> np.ndarray:
         """Where phrases of ``size`` words begin that have one more word before or after those at ``starts``."""
@@ -95,8 +95,9 @@ class Running:
         return starts[self.reach[starts] >= size]
 
 
-def count_rows(lang: pa.Array, text: pa.Array, size: int, n: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([lang, text, pa.array(np.full(len(text), size, np.int32)), pa.array(n)], ["lang", "phrase", "size", "n"])
+def count_rows(lang: pa.Array, text: pa.Array, n: np.ndarray) -> pa.RecordBatch:
+    """Frequencies of phrases, each named by its language, a tab and its text: one key groups faster than two."""
+    return pa.RecordBatch.from_arrays([pc.binary_join_element_wise(lang, text, TAB), pa.array(n)], ["key", "n"])
 
 
 def counted(docs: DataFrame, count: Callable[[Running], Iterator[pa.RecordBatch]], least: int) -> DataFrame:
@@ -110,10 +111,17 @@ def counted(docs: DataFrame, count: Callable[[Running], Iterator[pa.RecordBatch]
                         for i in range(0, len(rows), ROWS):
                             yield rows.slice(i, ROWS).cast(sent)
 
-    sent = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("size", pa.int32()), ("n", pa.int64())])
-    counts = docs.mapInArrow(found, "lang string, phrase string, size int, n long")
-    total = counts.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
-    return total.where((F.col("n") >= least) | (F.col("size") == 0))
+    sent = pa.schema([("key", pa.string()), ("n", pa.int64())])
+    total = docs.mapInArrow(found, "key string, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    return with_names(total.where((F.col("n") >= least) | F.endswith("key", F.lit("\t"))))
+
+
+def with_names(keys: DataFrame) -> DataFrame:
+    """Rows with ``key`` (language, tab, text) as ``lang``, ``phrase``, its ``size`` in words and the other columns."""
+    phrase = F.substring_index("key", "\t", -1)
+    named = keys.select(F.expr("left(key, length(key) - length(substring_index(key, '\t', -1)) - 1)").alias("lang"), phrase.alias("phrase"), "*").drop("key")
+    size = F.when(F.col("phrase") == "", 0).otherwise(F.regexp_count("phrase", F.lit(" ")) + 1)
+    return named.select("lang", "phrase", size.alias("size"), *named.columns[2:])
 
 
 def short_phrases(running: Running) -> Iterator[pa.RecordBatch]:
@@ -122,7 +130,7 @@ def short_phrases(running: Running) -> Iterator[pa.RecordBatch]:
     yield running.count(all_words, 1)
     yield running.count(all_words[running.reach > 1], 2)
     totals = np.bincount(running.lang, minlength=len(running.langs))
-    yield count_rows(running.langs, pa.array([""] * len(totals), pa.large_string()), 0, totals)
+    yield count_rows(running.langs, pa.array([""] * len(totals), pa.large_string()), totals)
 
 
 def longer_phrases(pairs: pa.Array, triples: pa.Array) -> Callable[[Running], Iterator[pa.RecordBatch]]:
@@ -228,8 +236,7 @@ def mine_phrases(
         doubles = pc.unique(pa.concat_arrays([keys.filter(pc.equal(size, 2)), pairs_in]))
         longer = staged(longer.unionByName(counted(docs, longer_phrases(doubles, triples), least)).distinct())
         done = docs.sparkSession.createDataFrame(pa.table({"key": pa.concat_arrays([doubles, triples]).cast(pa.string())}))
-        done = done.select(F.expr("left(key, length(key) - length(substring_index(key, '\t', -1)) - 1)").alias("lang"), F.substring_index("key", "\t", -1).alias("phrase"))
-        grown = staged(grown.unionByName(done).distinct())
+        grown = staged(grown.unionByName(with_names(done).drop("size")).distinct())
         width *= 2
     totals = short.where("size = 0").select("lang", F.col("n").alias("total"))
     columns = ["lang", F.col("rank").cast("long"), "phrase", F.col("n").alias("a"), "l", "r", F.col("total").alias("n"), "score"]
