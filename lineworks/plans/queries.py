@@ -21,13 +21,13 @@ from lineworks.functions.csv import csv_fields
 from lineworks.functions.numbers import is_number
 from lineworks.functions.text import format_lender_line, format_loan_line
 from lineworks.operators import activity, deliveries, lists, parse, summaries
-from lineworks.operators import merge
+from lineworks.operators import merge, outliers
 from lineworks.operators.conform import conform_to_schema as conform
 from lineworks.operators.joins import loans_with_lender_totals as join_lender_totals
 from lineworks.operators.joins import loans_without_lender_list as join_loans_without_lists
 from lineworks.operators import rows as user_rows
 from lineworks.operators.rows import compose
-from lineworks.schema import LOAN_LAYOUT, POSTED_TIME_FIELD
+from lineworks.schema import LOAN_LAYOUT, PLACE_FIELDS, POSTED_TIME_FIELD
 from lineworks.sinks.tables import put_table_rows
 from lineworks.session import ensure_checkpoint_dir
 from lineworks.sources.tables import all_lines, data_lines
@@ -222,6 +222,13 @@ def posting_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hours
 
 
+def amount_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loans, as last exported, whose asked amount is far from what is usual in their sector."""
+    exported = parse.clean_loans_with_source(loan_data_lines(spark, tables_dir), more={"sector_name": PLACE_FIELDS["sector_name"]})
+    ensure_checkpoint_dir(spark)
+    return outliers.amount_outliers(merge.latest_per_id(exported, ["loan_amount", "sector_name"]).checkpoint())
+
+
 def reconcile_loan_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loans that the warehouse table lacks, has with other values than last exported, or has alone."""
     return merge.reconcile(clean_loans_with_source(spark, tables_dir), table(spark, tables_dir, "loan_table"))

@@ -14,6 +14,7 @@ from line_helpers import canon_rows, duckdb_rows, line_table, spark_rows
 from lineworks.operators.activity import lenders_funding_together, lenders_in_spans, posting_anomalies
 from lineworks.operators.deliveries import duplicate_deliveries, without_files
 from lineworks.operators.history import loans_as_of, with_ends
+from lineworks.operators.outliers import amount_outliers, usual_amounts
 from lineworks.plans import jobs, sql
 from lineworks.plans import queries as Q
 from lineworks.sinks.tables import ensure_database
@@ -115,6 +116,21 @@ def test_unusual_hours_are_flagged(spark):
     assert got[start + timedelta(weeks=11, hours=5)] == (7, 0.0, "high") and len(got) == 13
 
 
+def test_amounts_far_from_their_sector_are_found(spark):
+    rng = random.Random(9)
+    rows = [(f"{s}{i}", s, rng.uniform(100, 200) * scale) for s, scale in (("food", 1), ("housing", 50), (None, 3)) for i in range(3000)]
+    odd = [("a", "food", 5000.0), ("b", "housing", -5000.0), ("c", None, float("nan")), ("d", "housing", float("-inf")), ("e", None, -300.0)]
+    rare = [(f"r{i}", "rare", 10.0**i) for i in range(12)] + [(f"s{i}", "same", 5.0 + 100 * (i == 0)) for i in range(50)]
+    loans = spark.createDataFrame([*rows, *odd, *rare], "loan_id string, sector_name string, loan_amount double")
+    got = {r.loan_id: r for r in amount_outliers(loans).collect()}
+    assert got.keys() == set("abcde") and got["c"].spreads is None and got["a"].spreads > 50
+    amounts = sorted(a for _, s, a in [*rows, *odd] if s == "food")
+    for r in usual_amounts(loans).where("sector_name = 'food'").collect():
+        for value, rank in ((r.low, 0.25), (r.median, 0.5), (r.high, 0.75)):
+            assert abs(amounts.index(value) / len(amounts) - rank) < 0.01
+    assert amount_outliers(loans.limit(0)).count() == 0
+
+
 def test_repeated_deliveries_can_be_left_out(spark):
     files = {"b": ["h", "1", ""], "a": ["h", "1", "\r"], "c": ["h", "", "1"], "d": ["h"], "e": ["h"], "f": ["h", "1"], "g": ["h", "1", ""]}
     lines = line_table(spark, files)
