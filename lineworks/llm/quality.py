@@ -144,7 +144,7 @@ def judge_quality(
     most_repeated: float = 0.2,
     repeat_words: int = 5,
     passage_words: int = 10,
-    most_in_passages: float = 0.1,
+    most_in_passages: float = 0.15,
     most_longest: int = 50,
     result_col: str = "quality",
 ) -> DataFrame:
