@@ -68,6 +68,8 @@ def validate_records(
     keep, more = list(_others(lines) if keep is None else keep), more or {}
     tokens = materialize(lines, keep, **{_TOKENS: scan_field_tokens(F.col("line"))})
     t = complete_tokens(F.col(_TOKENS))
+    if more:  # each field would repeat the completion, and many make too large a method
+        tokens, t = materialize(tokens, keep, **{_TOKENS: t}), F.col(_TOKENS)
     a, b = layout.amount_positions
     fields = materialize(
         tokens,

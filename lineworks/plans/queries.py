@@ -21,13 +21,13 @@ from lineworks.functions.csv import csv_fields
 from lineworks.functions.numbers import is_number
 from lineworks.functions.text import format_lender_line, format_loan_line
 from lineworks.operators import activity, deliveries, lists, parse, summaries
-from lineworks.operators import merge, outliers
+from lineworks.operators import merge, outliers, risk, suggestions
 from lineworks.operators.conform import conform_to_schema as conform
 from lineworks.operators.joins import loans_with_lender_totals as join_lender_totals
 from lineworks.operators.joins import loans_without_lender_list as join_loans_without_lists
 from lineworks.operators import rows as user_rows
 from lineworks.operators.rows import compose
-from lineworks.schema import LOAN_LAYOUT, PLACE_FIELDS, POSTED_TIME_FIELD
+from lineworks.schema import LOAN_LAYOUT, PLACE_FIELDS, POSTED_FIELDS, POSTED_TIME_FIELD
 from lineworks.sinks.tables import put_table_rows
 from lineworks.session import ensure_checkpoint_dir
 from lineworks.sources.tables import all_lines, data_lines
@@ -229,6 +229,21 @@ def amount_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return outliers.amount_outliers(merge.latest_per_id(exported, ["loan_amount", "sector_name"]).checkpoint())
 
 
+def expiry_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each loan, as last exported, is to expire unfunded, judged by its page alone."""
+    exported = parse.clean_loans_with_source(loan_data_lines(spark, tables_dir), more=POSTED_FIELDS)
+    ensure_checkpoint_dir(spark)
+    return risk.expiry_risk(merge.latest_per_id(exported, ["loan_amount", "status", *POSTED_FIELDS]).checkpoint())
+
+
+def loan_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten open loans for each lender that lenders with similar loans fund."""
+    ensure_checkpoint_dir(spark)
+    latest = merge.latest_per_id(clean_loans_with_source(spark, tables_dir), ["status"])
+    open_loans = latest.where(F.col("status") == risk.OPEN).select("loan_id").checkpoint()
+    return suggestions.loan_suggestions(lender_list_members(spark, tables_dir).distinct(), open_loans)
+
+
 def reconcile_loan_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loans that the warehouse table lacks, has with other values than last exported, or has alone."""
     return merge.reconcile(clean_loans_with_source(spark, tables_dir), table(spark, tables_dir, "loan_table"))

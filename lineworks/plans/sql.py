@@ -195,6 +195,15 @@ POSTING_TRAFFIC_SQL = _from_parsed(
     "AND try_strptime(fields[19], '%Y-%m-%dT%H:%M:%SZ') IS NOT NULL GROUP BY 1, 2"
 )
 
+MONEY_RAISED_SQL = _from_parsed(
+    ", changes AS (SELECT CAST(timezone('UTC', landed_at) AS DATE) AS day, coalesce(fields[14], '') AS country_code, c0, "
+    "funded_amount - coalesce(lag(funded_amount) OVER (PARTITION BY c0 ORDER BY landed_at, file, line_no), 0) AS change "
+    "FROM parsed WHERE ok AND isfinite(funded_amount)) "
+    "SELECT day, country_code, coalesce(sum(change) FILTER (change > 0), 0.0) AS raised, "
+    "coalesce(-sum(change) FILTER (change < 0), 0.0) AS withdrawn, count(DISTINCT c0) FILTER (change > 0)::BIGINT AS loans "
+    "FROM changes WHERE change <> 0 GROUP BY 1, 2"
+)
+
 LOANS_MERGE_LATEST_SQL = (
     f"WITH new AS ({CLEAN_LOANS_WITH_SOURCE_SQL}), "
     "ranked AS (SELECT *, row_number() OVER (PARTITION BY loan_id "

@@ -35,6 +35,11 @@ OLDER_LOAN_LAYOUT = RecordLayout(amount_positions=(4, 5), status_position=6)
 # Further fields of that layout, by position.
 PLACE_FIELDS = {"country_code": 13, "sector_name": 11}
 POSTED_TIME_FIELD = 18
+# What a loan's page says from the start: nothing about its funding, status or pay-out.
+POSTED_FIELDS = {
+    "language": 2, "activity": 10, "sector": 11, "country": 13, "currency": 16, "partner": 17,
+    "posted_time": POSTED_TIME_FIELD, "term": 20, "genders": 22, "interval": 23, "model": 24,
+}
 
 # Warehouse schemas, as {column: type}.
 LOAN_TABLE_SCHEMA = {

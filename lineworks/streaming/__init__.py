@@ -1,6 +1,7 @@
 """Continuous loads and counts of files as they land."""
 
+from lineworks.streaming.funding import stream_money_raised
 from lineworks.streaming.loads import stream_lender_counts_to_table, stream_loans_to_table
 from lineworks.streaming.traffic import stream_posting_traffic
 
-__all__ = ["stream_lender_counts_to_table", "stream_loans_to_table", "stream_posting_traffic"]
+__all__ = ["stream_lender_counts_to_table", "stream_loans_to_table", "stream_money_raised", "stream_posting_traffic"]
