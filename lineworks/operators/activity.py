@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lineworks.operators.overlaps import pairs_to_compare
 from lineworks.operators.summaries import utc_day
 
 #: Registers of a day's sketch, as a power of two: 16 kB each, and errors of about 0.8%.
 SKETCH_BITS = 14
 
+#: Loans with more lenders than this bring two of them together only if both have few rarer ones.
+POPULAR = 1000
+
 
 def lender_day_sketches(members: DataFrame) -> DataFrame:
     """Per UTC day on which lists landed: a sketch of the lenders named in them.
@@ -57,36 +61,28 @@ def lender_retention(members: DataFrame) -> DataFrame:
 def lenders_funding_together(members: DataFrame, least_shared: int = 3, least_similarity: float = 0.2) -> DataFrame:
     """Pairs of lenders with many loans in common: shared_loans, either_loans and their ratio, similarity.
 
-    ``members`` has distinct pairs of ``loan_id`` and ``lender``, and is used several times, so
-    store it first.  Two lenders with enough loans in common share one of their rarer loans: of
-    n loans a lender can leave out the most popular ones, one fewer than a partner must share.
-    So only pairs that meet on a rarer loan are looked at, and the most popular loans bring no
-    pairs together.  What both are on is then counted over all loans, from the lender with
-    fewer of them.
+    ``members`` has pairs of ``loan_id`` and ``lender``, which may be repeated.  Two lenders with
+    enough loans in common share one of their rarer loans: of n loans a lender can leave out the
+    most popular ones, one fewer than a partner must share.  So popular loans bring lenders
+    together only if they are among the rarer ones of both.  What the pairs found so have in
+    common is then counted over all their loans.
     """
-    popularity = members.groupBy("loan_id").agg(F.count("*").alias("popularity"))
-    sizes = members.groupBy("lender").agg(F.count("*").alias("size")).where(F.col("size") >= least_shared)
-    popular_last = Window.partitionBy("lender").orderBy("popularity", "loan_id")
+    popular = members.groupBy("loan_id").agg(F.count("*").alias("popularity")).where(F.col("popularity") > POPULAR)
+    usual, ranked = F.when(F.col("popularity").isNull(), F.col("loan_id")), F.when(F.col("popularity").isNotNull(), F.struct("popularity", "loan_id"))
+    loans = members.where("lender is not null").join(F.broadcast(popular), "loan_id", "left").groupBy("lender").agg(F.collect_set(usual).alias("usual"), F.sort_array(F.collect_set(ranked)).alias("popular"))
+    loans = loans.withColumn("size", (F.size("usual") + F.size("popular")).cast("long")).where(F.col("size") >= least_shared)
     needed = F.greatest(F.lit(least_shared), F.ceil(F.col("size") * least_similarity - 1e-9))
-    listed = members.join(sizes, "lender").join(popularity, "loan_id").withColumn("place", F.row_number().over(popular_last))
-    rarer = listed.where(F.col("place") <= F.col("size") - needed + 1).select("loan_id", "lender", "size")
-    by_size = F.struct("size", "lender")
-    fewer, more = rarer.select("loan_id", by_size.alias("fewer")), rarer.select("loan_id", by_size.alias("more"))
-    alike = F.col("fewer.size") >= F.col("more.size") * least_similarity - 1e-9
-    pairs = fewer.join(more, "loan_id").where((F.col("fewer") < F.col("more")) & alike).select("fewer", "more").distinct()
-    of_fewer = members.select(F.col("lender").alias("fewer_lender"), "loan_id")
-    of_more = members.select(F.col("lender").alias("more_lender"), "loan_id")
-    both = pairs.select("*", F.col("fewer.lender").alias("fewer_lender"), F.col("more.lender").alias("more_lender"))
-    shared = both.join(of_fewer, "fewer_lender").join(of_more, ["more_lender", "loan_id"])
-    counted = shared.groupBy("fewer", "more").agg(F.count("*").alias("shared_loans"))
-    either = F.col("fewer.size") + F.col("more.size") - F.col("shared_loans")
-    found = counted.select(
-        F.least("fewer.lender", "more.lender").alias("lender_a"),
-        F.greatest("fewer.lender", "more.lender").alias("lender_b"),
-        "shared_loans",
-        either.alias("either_loans"),
-        (F.col("shared_loans") / either).alias("similarity"),
-    )
+    rarer = F.greatest(F.lit(0), F.col("size") - needed + 1 - F.size("usual")).cast("int")
+    listed = F.concat("usual", F.slice("popular", F.lit(1), rarer)["loan_id"])
+    hashes = F.transform(listed, lambda loan: F.pmod(F.xxhash64(loan), F.lit(2**31 - 1)).cast("int"))
+    sets = loans.select(F.col("lender").alias("name"), "size", hashes.alias("items")).withColumn("left", F.col("size") - F.size("items"))
+    pairs = pairs_to_compare(sets, members.count(), least_shared, least_similarity)
+    of_lender = loans.select("lender", F.concat("usual", F.col("popular")["loan_id"]).alias("loans"))
+    of_a, of_b = (of_lender.select(F.col("lender").alias(side), F.col("loans").alias(f"loans_{side}")) for side in "ab")
+    shared = F.size(F.array_intersect("loans_a", "loans_b")).cast("long")
+    counted = pairs.join(of_a, "a").join(of_b, "b").select("a", "b", shared.alias("shared_loans"), (F.size("loans_a") + F.size("loans_b")).alias("sizes"))
+    either = F.col("sizes") - F.col("shared_loans")
+    found = counted.select(F.col("a").alias("lender_a"), F.col("b").alias("lender_b"), "shared_loans", either.alias("either_loans"), (F.col("shared_loans") / either).alias("similarity"))
     return found.where((F.col("shared_loans") >= least_shared) & (F.col("similarity") >= least_similarity))
 
 

@@ -15,6 +15,7 @@ from lineworks.operators.activity import lenders_funding_together, lenders_in_sp
 from lineworks.operators.deliveries import duplicate_deliveries, without_files
 from lineworks.operators.history import loans_as_of, with_ends
 from lineworks.operators.outliers import amount_outliers, usual_amounts
+from lineworks.operators.overlaps import pairs_to_compare
 from lineworks.plans import jobs, sql
 from lineworks.plans import queries as Q
 from lineworks.sinks.tables import ensure_database
@@ -101,6 +102,20 @@ def test_lenders_together_match_all_pairs(spark):
     assert got == want and len(want) > 100
 
 
+def test_few_lenders_are_compared_although_many_meet(spark, monkeypatch):
+    monkeypatch.setattr("lineworks.operators.overlaps.GROUP_ITEMS", 5000)
+    compared = []
+    monkeypatch.setattr("lineworks.operators.activity.pairs_to_compare", lambda *of: compared.append(pairs_to_compare(*of)) or compared[0])
+    rng = random.Random(5)
+    loans = {f"l{i:03}": set(rng.sample(range(2000), 25)) for i in range(600)}
+    loans |= {f"m{i:03}": set(rng.sample(sorted(loans[f"l{i:03}"]), 15)) | {3000 + i} for i in range(40)}
+    rows = [(str(loan_id), lender) for lender, of in loans.items() for loan_id in of]
+    found = lenders_funding_together(spark.createDataFrame([*rows, *rows[:500]], "loan_id string, lender string"))
+    assert sorted((r.lender_a, r.lender_b, r.shared_loans, r.either_loans) for r in found.collect()) == [(f"l{i:03}", f"m{i:03}", 15, 26) for i in range(40)]
+    meet = sum(not loans[a].isdisjoint(loans[b]) for a, b in combinations(loans, 2))
+    assert meet > 40_000 and compared[0].count() < 1000
+
+
 def test_unusual_hours_are_flagged(spark):
     start, hours = datetime(2025, 1, 6, 10), defaultdict(int)
     for week in range(12):
