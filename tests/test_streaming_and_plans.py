@@ -18,6 +18,7 @@ from lineworks.plans import jobs
 from lineworks.plans import queries as Q
 from lineworks.sinks.tables import append_to_table, replace_table_rows, table_location
 from lineworks.streaming import stream_lender_counts_to_table, stream_loans_to_table
+from lineworks.streaming.loads import put_batch
 
 HEADER = "loan_id,loan_name,original_language,description,description_translated,funded_amount,loan_amount,status"
 
@@ -66,6 +67,21 @@ def test_stream_lender_counts(spark, scratch):
     assert got == Counter([("1", 2), ("2", 1), ("3", 1)])
 
 
+def test_a_batch_costs_the_same_however_many_came_before(spark, tmp_path):
+    rows = spark.createDataFrame([("1", 2)], "loan_id string, total_lenders bigint")
+    table = append_to_table(rows, None, f"batches_{tmp_path.name.replace('-', '_')}", dict(rows.dtypes), f"{tmp_path}/t")
+    context, tasks = spark.sparkContext, []
+    for batch in range(40):
+        context.setJobGroup(f"{table}-{batch}", "one batch")
+        put_batch(spark, rows, table, "load", batch)
+        status = context.statusTracker()
+        stages = [status.getStageInfo(stage) for job in status.getJobIdsForGroup(f"{table}-{batch}") for stage in status.getJobInfo(job).stageIds]
+        tasks.append(sum(stage.numTasks for stage in stages))
+        context.setJobGroup("", "")
+        assert spark.read.table(table).count() == batch + 2  # the session then keeps a list of the table's files
+    assert tasks[0] and set(tasks) == {tasks[0]}
+
+
 def test_flat_map_rows_lists_every_problem_of_a_line(spark, tmp_path):
     good, bare_cr = "1,a,en,d,x,1,2,funded", "5,a\rb,en,d,x,1,?,funded"
     lines = ["header", good, "2,a,en,d,x,one,2 pounds,funded", f'3,{"long " * 40_000},en,d,x,1,2,funded', "4,a", bare_cr]
