@@ -81,3 +81,16 @@ def test_traffic_counts_each_loan_once_an_hour(spark, tmp_path):
         stream_posting_traffic(spark, f"{tmp_path}/landing/*", name, "traffic", f"{tmp_path}/checkpoint", available_now=True).awaitTermination()
         shown = spark.read.table(f"{name}.traffic").selectExpr("date_format(posted_hour, 'yyyy-MM-dd HH:mm:ss')", "country_code", "loans")
         assert {(datetime.fromisoformat(h), c, n) for h, c, n in shown.collect()} == counts
+
+
+def test_traffic_keeps_one_state_and_writes_few_files(spark, tmp_path):
+    name = f"few_{tmp_path.name.replace('-', '_')}"
+    ensure_database(spark, name, str(tmp_path / "db"))
+    rows = [f"{i},,,,,1,2,funded,,,,,,C{i % 40},,,,,2024-02-29T{i % 24:02}:00:00Z" for i in range(480)]
+    write_file(tmp_path / "landing" / "a.csv", ["header", *rows])
+    query = stream_posting_traffic(spark, f"{tmp_path}/landing/*", name, "traffic", f"{tmp_path}/checkpoint", available_now=True)
+    query.awaitTermination()
+    assert len(query.recentProgress[0]["stateOperators"]) == 1
+    counts = spark.read.table(f"{name}.traffic")
+    assert sum("/batch-" in file for file in counts.inputFiles()) <= 4
+    assert counts.selectExpr("count(*)", "sum(loans)").first() == (120, 480)
