@@ -50,5 +50,7 @@ def expiry_risk(loans: DataFrame, test_share: float = 0.2) -> DataFrame:
         return rows.select("loan_id", "status", "tested", F.lit(0.5 if share is None else share).alias("risk"))
     penalty = math.sqrt(share * (1 - share) * 2 * math.log(TRAITS) / n)
     model = LogisticRegression(featuresCol="traits", elasticNetParam=1.0, regParam=penalty, maxIter=50).fit(known)
+    # The summary of the training holds the session, which can't be sent to tasks once it has observed a load.
+    model._java_obj.setSummary(loans.sparkSession._jvm.scala.Option.empty())
     scored = model.transform(rows)
     return scored.select("loan_id", "status", "tested", vector_to_array("probability")[1].alias("risk"))
