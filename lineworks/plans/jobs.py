@@ -14,6 +14,7 @@ import logging
 import uuid
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,7 +41,7 @@ from lineworks.schema import LENDER_COUNT_TABLE_SCHEMA, LOAN_LAYOUT, LOAN_TABLE_
 from lineworks.sinks.tables import append_to_table, put_table_rows, qualified, replace_table_rows, table_exists
 from lineworks.session import ensure_checkpoint_dir
 from lineworks.sinks.text import write_text
-from lineworks.sources.files import drop_first_line_of_files, read_text, tag_splits
+from lineworks.sources.files import BatchStep, drop_first_line_of_files, read_text, tag_splits
 from lineworks.sources.tables import data_lines, strip_final_cr
 
 log = logging.getLogger("lineworks.jobs")
@@ -55,7 +56,9 @@ class LoadReport:
     target: str = ""
 
 
-def validate_loan_scan(tagged: DataFrame, layout: RecordLayout = LOAN_LAYOUT, log_rejects: bool = True) -> DataFrame:
+def validate_loan_scan(
+    tagged: DataFrame, layout: RecordLayout = LOAN_LAYOUT, log_rejects: bool = True, each_batch: BatchStep | None = None
+) -> DataFrame:
     """Parse and check every line of a tagged text scan, then drop each file's first line.
 
     Lines are validated straight off the scan (the header lines too, which is one
@@ -65,13 +68,21 @@ def validate_loan_scan(tagged: DataFrame, layout: RecordLayout = LOAN_LAYOUT, lo
 
     Only rejected lines keep the start of their text (``line`` is NULL on kept rows, and
     absent without ``log_rejects``): the parsed fields are all the loads need, so the long
-    line text of kept rows never crosses into the Arrow step.
+    line text of kept rows never crosses into the Arrow step.  ``each_batch``, if given, is
+    called there too, with every Arrow batch of data lines.
     """
     checked = validate_records(tagged, layout)
     if not log_rejects:
-        return drop_first_line_of_files(checked.drop("line"))
+        return drop_first_line_of_files(checked.drop("line"), each_batch)
     slim = checked.withColumn("line", F.when(~F.col(OK), preview(F.col("line"), PREVIEW_LENGTH)))
-    return drop_first_line_of_files(slim, log_rejected_batch)
+    if each_batch is None:
+        return drop_first_line_of_files(slim, log_rejected_batch)
+
+    def log_and_visit(batch: pa.RecordBatch) -> None:
+        log_rejected_batch(batch)
+        each_batch(batch)
+
+    return drop_first_line_of_files(slim, log_and_visit)
 
 
 def validated_loan_files(
@@ -124,7 +135,7 @@ def loans_to_table(
     return LoadReport(kept, errors, table)
 
 
-def count_lender_scan(tagged: DataFrame) -> DataFrame:
+def count_lender_scan(tagged: DataFrame, each_batch: BatchStep | None = None) -> DataFrame:
     """Per data line of a tagged text scan: ``loan_id`` and ``total_lenders``.
 
     The key and count are taken on the JVM before each file's first line is dropped,
@@ -132,7 +143,7 @@ def count_lender_scan(tagged: DataFrame) -> DataFrame:
     """
     line = F.col("line")
     counted = tagged.withColumns({"loan_id": list_key(line), "total_lenders": member_count(line)}).drop("line")
-    return drop_first_line_of_files(counted)
+    return drop_first_line_of_files(counted, each_batch)
 
 
 def counted_lender_files(spark: SparkSession, input_pattern: str) -> DataFrame:

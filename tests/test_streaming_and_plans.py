@@ -67,6 +67,38 @@ def test_stream_lender_counts(spark, scratch):
     assert got == Counter([("1", 2), ("2", 1), ("3", 1)])
 
 
+def tasks_of(context, group: str) -> list[int]:
+    """The number of tasks of each job of a group."""
+    status = context.statusTracker()
+    jobs_run = [status.getJobInfo(job) for job in status.getJobIdsForGroup(group)]
+    return [sum(status.getStageInfo(stage).numTasks for stage in job.stageIds) for job in jobs_run]
+
+
+def test_a_load_lists_many_files_in_few_tasks(spark, tmp_path):
+    for k in range(150):
+        write_file(tmp_path / "in" / f"{k}.csv", [HEADER, f"{k},a,en,d,x,1,2,funded", "bad"])
+    seen, group = [], f"listing-{tmp_path.name}"
+    spark.sparkContext.setJobGroup(group, "start of a load")
+    query = stream_loans_to_table(
+        spark, f"{tmp_path}/in/*.csv", "lw_stream", f"many_{tmp_path.name.replace('-', '_')}", f"{tmp_path}/checkpoint",
+        location=f"{tmp_path}/table", available_now=True, on_batch=lambda b, m: seen.append(m),
+    )
+    query.awaitTermination()
+    spark.sparkContext.setJobGroup("", "")
+    tasks = tasks_of(spark.sparkContext, group) + tasks_of(spark.sparkContext, str(query.runId))
+    assert tasks and max(tasks) < 150
+    assert seen == [{"num_parse_errors": 150, "num_kept": 150}]
+
+
+def test_a_batch_runs_no_job_but_its_write(spark, tmp_path):
+    rows = spark.createDataFrame([("1", 2)], "loan_id string, total_lenders bigint")
+    table = append_to_table(rows, None, f"one_job_{tmp_path.name.replace('-', '_')}", dict(rows.dtypes), f"{tmp_path}/t")
+    spark.sparkContext.setJobGroup(table, "one batch")
+    put_batch(spark, rows, table, "load", 0)
+    spark.sparkContext.setJobGroup("", "")
+    assert len(tasks_of(spark.sparkContext, table)) == 1
+
+
 def test_a_batch_costs_the_same_however_many_came_before(spark, tmp_path):
     rows = spark.createDataFrame([("1", 2)], "loan_id string, total_lenders bigint")
     table = append_to_table(rows, None, f"batches_{tmp_path.name.replace('-', '_')}", dict(rows.dtypes), f"{tmp_path}/t")
