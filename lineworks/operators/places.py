Shuffle lender lists twice instead of three times for the country summary

Symptom: country_sector_summary_to_table shuffled 390 MB for 0.11 GB of input.
Evidence: The rows of loans and lenders crossed the network once to drop repeats, again to meet their loan, and a third time as lenders of a country and sector. That last step drops all repeats by itself.
Fix: Join the lender rows straight to the loans, which are hashed, one row per id, so that the long side is neither sorted nor held.
Effect: at 1 GB of input CPU 894 -> 635 s, shuffle 4.10 -> 2.93 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 1.07 GB, longest task 22 -> 12 s, peak JVM execution memory of a task 675 -> 369 MB; at 6 GB of input CPU 4135 -> 2563 s, shuffle 25.14 -> 18.57 GB, spill 6.10 -> 0.00 GB, read 6.50 -> 6.50 GB, longest task 45 -> 20 s, peak JVM execution memory of a task 1208 -> 268 MB; with hot keys, at 1 GB of input CPU 922 -> 636 s, shuffle 4.10 -> 2.93 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 1.07 GB, longest task 24 -> 13 s, peak JVM execution memory of a task 675 -> 369 MB.

@@ -22,8 +22,10 @@ def place_summary(latest: DataFrame, members: DataFrame) -> DataFrame:
     """Per country and sector: loans, their finite amounts and their distinct lenders.
 
     ``latest`` has one row per loan id and is used twice, so store it first if it takes
-    work.  ``members`` has a row per loan (trimmed id) and lender.  Lenders are made distinct
-    in two grouping steps, so a country that holds most loans is spread over its lenders.
+    work.  ``members`` has a row per loan (trimmed id) and lender, which may be repeated.  They
+    stream past hashed loans, one row per id, so a loan with very many of them takes no more
+    memory.  Lenders are made distinct in two grouping steps, so a country that holds most loans
+    is spread over its lenders.
     """
     located = latest.withColumns({name: F.coalesce(name, F.lit("")) for name in PLACE_FIELDS})
 
@@ -35,6 +37,6 @@ def place_summary(latest: DataFrame, members: DataFrame) -> DataFrame:
         F.count("*").alias("loans"), total("funded_amount").alias("funded_total"), total("loan_amount").alias("loan_total")
     )
     keys = located.select(trimmed(F.col("loan_id")).alias("loan_id"), *PLACE_FIELDS).distinct()
-    lenders = members.distinct().join(keys, "loan_id").select(*PLACE_FIELDS, "lender").distinct()
+    lenders = members.join(keys.hint("shuffle_hash"), "loan_id").select(*PLACE_FIELDS, "lender").distinct()
     counted = lenders.groupBy(*PLACE_FIELDS).agg(F.count("*").alias("lenders"))
     return loans.join(counted, list(PLACE_FIELDS), "left").withColumn("lenders", F.coalesce("lenders", F.lit(0).cast("long")))

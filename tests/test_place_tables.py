@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from line_helpers import canon_rows, duckdb_rows, line_table, spark_rows
+from lineworks.operators.places import place_summary
 from lineworks.plans import jobs
 from lineworks.plans import queries as Q
 from lineworks.plans import sql as S
@@ -51,3 +54,15 @@ def test_a_wider_table_still_takes_loads_and_merges(spark, dataset):
     jobs.merge_loans_into_table(spark, lines, dataset, "loans")
     jobs.add_places_to_table(spark, lines, dataset, "loans")  # the latest line of loan 1 has no such fields
     assert held() == [("1", 5.0, None, None), ("2", 2.0, "PE", "Arts"), ("9", 9.0, None, None), nobody]
+
+
+def test_summary_shuffles_lenders_for_the_join_and_once_more(spark):
+    latest = spark.createDataFrame(
+        [("1", 1.0, 10.0, "KE", "Food"), (" 1", 2.0, 10.0, "PE", "Food"), ("2", 4.0, float("nan"), "KE", "Food"), ("", 8.0, 10.0, None, None), ("3", 0.0, 0.0, "KE", "Arts")],
+        "loan_id string, funded_amount double, loan_amount double, country_code string, sector_name string",
+    )
+    rows = [("1", "ann"), ("1", "ann"), ("2", "ann"), ("2", "bo"), ("2", None), ("", "cy"), (None, "di"), ("9", "ed"), *[("1", f"l{i % 50}") for i in range(500)]]
+    summary = place_summary(latest, spark.createDataFrame(rows, "loan_id string, lender string"))
+    plan = summary._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"hashpartitioning\([^)]*lender", plan)) == 1 and "SortMergeJoin [loan_id" not in plan
+    assert sorted(tuple(row) for row in summary.collect()) == [("", "", 1, 8.0, 10.0, 1), ("KE", "Arts", 1, 0.0, 0.0, 0), ("KE", "Food", 2, 5.0, 10.0, 53), ("PE", "Food", 1, 2.0, 10.0, 51)]
