@@ -78,9 +78,11 @@ def lenders_funding_together(members: DataFrame, least_shared: int = 3, least_si
     sets = loans.select(F.col("lender").alias("name"), "size", hashes.alias("items")).withColumn("left", F.col("size") - F.size("items"))
     pairs = pairs_to_compare(sets, members.count(), least_shared, least_similarity)
     of_lender = loans.select("lender", F.concat("usual", F.col("popular")["loan_id"]).alias("loans"))
-    of_a, of_b = (of_lender.select(F.col("lender").alias(side), F.col("loans").alias(f"loans_{side}")) for side in "ab")
-    shared = F.size(F.array_intersect("loans_a", "loans_b")).cast("long")
-    counted = pairs.join(of_a, "a").join(of_b, "b").select("a", "b", shared.alias("shared_loans"), (F.size("loans_a") + F.size("loans_b")).alias("sizes"))
+    sides = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("lender"))
+    of_pair = of_lender.join(sides.hint("shuffle_hash"), "lender").groupBy("a", "b").agg(F.collect_list("loans").alias("of"))
+    loans_a, loans_b = F.col("of")[0], F.col("of")[1]
+    shared = F.size(F.array_intersect(loans_a, loans_b)).cast("long")
+    counted = of_pair.select("a", "b", shared.alias("shared_loans"), (F.size(loans_a) + F.size(loans_b)).alias("sizes"))
     either = F.col("sizes") - F.col("shared_loans")
     found = counted.select(F.col("a").alias("lender_a"), F.col("b").alias("lender_b"), "shared_loans", either.alias("either_loans"), (F.col("shared_loans") / either).alias("similarity"))
     return found.where((F.col("shared_loans") >= least_shared) & (F.col("similarity") >= least_similarity))

@@ -3,7 +3,8 @@
 The items are dealt into groups, and one task searches each group: it has the part of every set
 that lies in its group.  Two sets that share n items share at least n / groups of them in some
 group, so only pairs that do are passed on.  Before that, a short bitmap of each whole set tells
-most other pairs apart, since sets that share much differ in few bits.
+most other pairs apart, since sets that share much differ in few bits.  Last, what the groups
+found of a pair is added up: most pairs that looked alike in one group share too little in all.
 """
 
 from __future__ import annotations
@@ -71,7 +72,11 @@ def meetings(parts: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def alike_in_group(groups: int, least_shared: int, least_similarity: float) -> BatchFunction:
-    """Finds the pairs that share so much of a group that they may share enough in all."""
+    """Finds the pairs that share so much of a group that they may share enough in all.
+
+    ``more`` tells how many items a pair shares here beyond the most that it may share in a group
+    which doesn't report it; over all groups a pair that shares enough has at least ``enough``.
+    """
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = [batch for batch in batches if len(batch)]
@@ -87,10 +92,13 @@ def alike_in_group(groups: int, least_shared: int, least_similarity: float) -> B
             differing = sum(np.bitwise_count(word[a] ^ word[b]).astype(np.int64) for word in bitmaps.T)
             near = np.flatnonzero(both - left[a] - left[b] - differing >= 2 * listed)
             _, at, shared = np.unique(a[near] * len(parts) + b[near], return_index=True, return_counts=True)
-            pairs = near[at[shared * groups >= listed[near][at]]]
-            if len(pairs):
-                names = [parts["name"].take(pa.array(side[pairs])).combine_chunks() for side in (a, b)]
-                yield pa.RecordBatch.from_arrays(names, ["a", "b"])
+            least = np.ceil(listed[near][at]).astype(np.int64)
+            unreported = np.maximum(0, -(-least // groups) - 1)
+            reported = shared > unreported
+            if reported.any():
+                names = [parts["name"].take(pa.array(side[near[at[reported]]])).combine_chunks() for side in (a, b)]
+                more, enough = shared - unreported, least - groups * unreported
+                yield pa.RecordBatch.from_arrays([*names, pa.array(more[reported]), pa.array(enough[reported])], ["a", "b", "more", "enough"])
 
     return search
 
@@ -106,5 +114,6 @@ def pairs_to_compare(sets: DataFrame, items: int, least_shared: int, least_simil
     groups = -(-items // GROUP_ITEMS) or 1
     parts = sets.select("name", "size", "left", "items").mapInArrow(by_group(groups), "group int, name string, size long, left long, items array<int>, bitmap binary")
     alike = alike_in_group(groups, least_shared, least_similarity)
-    pairs = parts.repartitionById(groups, F.col("group")).mapInArrow(alike, "a string, b string")
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()  # groups order them differently
+    pairs = parts.repartitionById(groups, F.col("group")).mapInArrow(alike, "a string, b string, more long, enough long")
+    in_order = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")  # groups order them differently
+    return pairs.groupBy(*in_order, "enough").agg(F.sum("more").alias("more")).where("more >= enough").select("a", "b")

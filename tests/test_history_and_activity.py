@@ -15,7 +15,7 @@ from lineworks.operators.activity import lenders_funding_together, lenders_in_sp
 from lineworks.operators.deliveries import duplicate_deliveries, without_files
 from lineworks.operators.history import loans_as_of, with_ends
 from lineworks.operators.outliers import amount_outliers, usual_amounts
-from lineworks.operators.overlaps import pairs_to_compare
+from lineworks.operators.overlaps import BITS, pairs_to_compare
 from lineworks.plans import jobs, sql
 from lineworks.plans import queries as Q
 from lineworks.sinks.tables import ensure_database
@@ -116,6 +116,26 @@ def test_few_lenders_are_compared_although_many_meet(spark, monkeypatch):
     assert meet > 40_000 and compared[0].count() < 1000
 
 
+def test_pairs_share_enough_over_all_groups_to_be_compared(spark, monkeypatch):
+    monkeypatch.setattr("lineworks.operators.overlaps.GROUP_ITEMS", 20)
+    other = 2 * BITS  # items this far apart have the same bit and group
+    sets = {
+        "one group a": [*range(10)],
+        "one group b": [0, 1, *range(other + 2, other + 10)],
+        "two groups a": [100, 101, BITS + 100, BITS + 101, *range(102, 108)],
+        "two groups b": [100, 101, BITS + 100, BITS + 101, *range(other + 102, other + 108)],
+    }
+    rows = [(name, len(items), 0, items) for name, items in sets.items()]
+    pairs = pairs_to_compare(spark.createDataFrame(rows, "name string, size long, left long, items array<int>"), 40, 3, 0.2)
+    assert [tuple(pair) for pair in pairs.collect()] == [("two groups a", "two groups b")]
+
+
+def test_rows_without_loan_or_lender_bring_nobody_together(spark):
+    rows = [(loan, lender) for lender in ("ann", "bo", "") for loan in ("1", "2", "", None)] + [(loan, None) for loan in ("1", "2", "", "3")]
+    found = lenders_funding_together(spark.createDataFrame([*rows, *rows, ("3", "bo")], "loan_id string, lender string"))
+    assert sorted(tuple(pair) for pair in found.collect()) == [("", "ann", 3, 3, 1.0), ("", "bo", 3, 4, 0.75), ("ann", "bo", 3, 4, 0.75)]
+
+
 def test_unusual_hours_are_flagged(spark):
     start, hours = datetime(2025, 1, 6, 10), defaultdict(int)
     for week in range(12):
