@@ -115,5 +115,7 @@ def pairs_to_compare(sets: DataFrame, items: int, least_shared: int, least_simil
     parts = sets.select("name", "size", "left", "items").mapInArrow(by_group(groups), "group int, name string, size long, left long, items array<int>, bitmap binary")
     alike = alike_in_group(groups, least_shared, least_similarity)
     pairs = parts.repartitionById(groups, F.col("group")).mapInArrow(alike, "a string, b string, more long, enough long")
-    in_order = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")  # groups order them differently
-    return pairs.groupBy(*in_order, "enough").agg(F.sum("more").alias("more")).where("more >= enough").select("a", "b")
+    in_order = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "more", "enough")  # groups order them differently
+    # A group reports a pair once: its task would hold all its pairs and find none to add up.
+    dealt = in_order.repartition("a", "b")
+    return dealt.groupBy("a", "b", "enough").agg(F.sum("more").alias("more")).where("more >= enough").select("a", "b")

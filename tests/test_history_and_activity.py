@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import defaultdict
 from datetime import date, datetime, timedelta
 from itertools import combinations
@@ -127,6 +128,8 @@ def test_pairs_share_enough_over_all_groups_to_be_compared(spark, monkeypatch):
     }
     rows = [(name, len(items), 0, items) for name, items in sets.items()]
     pairs = pairs_to_compare(spark.createDataFrame(rows, "name string, size long, left long, items array<int>"), 40, 3, 0.2)
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"Exchange hashpartitioning\(a#.*\n *\+- Project", plan)  # searches hold no pairs to add them up
     assert [tuple(pair) for pair in pairs.collect()] == [("two groups a", "two groups b")]
 
 
